@@ -59,8 +59,13 @@ def flight_wallclock(c: Column | str) -> Column:
 
 
 def seconds_text(c: Column | str) -> Column:
-    """Format a wall-clock time as 'YYYY-MM-DD HH:MM:SS', dropping (not rounding) the fraction."""
-    return F.date_format(_col(c), SECONDS_FORMAT)
+    """Format a time as 'YYYY-MM-DD HH:MM:SS', dropping (not rounding) the fraction.
+
+    Cuts the canonical text form instead of using ``date_format``: that would
+    route a ``timestamp_ntz`` through the session time zone, where a
+    wall-clock time inside a daylight-saving gap does not exist.
+    """
+    return F.substring(_col(c).cast("string"), 1, 19)
 
 
 def seconds_wallclock(c: Column | str) -> Column:
