@@ -51,6 +51,15 @@ def history_store(history: DataFrame) -> DataFrame:
     return history_load(history)[0]
 
 
+def write_history_store(history: DataFrame, path: str) -> DataFrame:
+    """Load the history into the store at ``path`` (clustered by user_id); returns the rejects."""
+    from pipewright.sources.files import write_parquet
+
+    store, rejects = history_load(history)
+    write_parquet(store.repartition("user_id"), path)
+    return rejects
+
+
 def eligible_users(store: DataFrame, min_orders: int = MIN_ORDERS, min_items: int = MIN_ITEMS) -> DataFrame:
     """Stored users with strictly more than ``min_orders`` orders and ``min_items`` items."""
     return store.where(

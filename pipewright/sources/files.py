@@ -42,7 +42,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Write CSV (no header by default), replacing earlier output; null is an empty field."""
     refuse_self_overwrite(df, path)
-    df.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+    (
+        df.write.mode("overwrite").option("header", str(header).lower())
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def read_csv_positional(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -111,24 +111,29 @@ def consume_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) ->
     return spark.read.parquet(out).select("batch_id", "sequence_number", *CLICK_COLUMNS)
 
 
-def discount_offers_stream(spark: SparkSession, deliveries: DataFrame, history: DataFrame, root: str) -> dict[str, str]:
-    """The discount offer job.
-
-    1. Load the purchase history store (written keyed by user_id).
-    2. Stream delivery batches; per micro-batch: quarantine error records,
-       count processed and error records per batch, and publish offers keyed
-       by user_id.  The store is re-read for every micro-batch, so history
-       written while the stream runs is seen by later clicks.
-    Outputs are written per micro-batch id with overwrite: a replay after a
-    crash neither loses nor repeats offers.  Returns the output folders.
+def stream_folder(spark: SparkSession, folder: str, schema=None, max_files: int | None = 1) -> DataFrame:
+    """A Parquet file stream over ``folder`` (delivery batches by default), oldest files first."""
+    from pipewright.schemas import CLICK_DELIVERIES
+
+    reader = spark.readStream.schema(schema or CLICK_DELIVERIES).option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(folder)
+
+
+def offers_from_stream(spark: SparkSession, deliveries: DataFrame, store_path: str, root: str) -> dict[str, str]:
+    """Stream delivery batches and act on each micro-batch.
+
+    Per micro-batch: quarantine error records, count processed and error
+    records per delivery batch, and publish offers keyed by user_id.  The
+    history store is read again for every micro-batch, so history loaded
+    while the stream runs is seen by later clicks.  Outputs are written per
+    micro-batch id with overwrite: a replay after a crash neither loses nor
+    repeats offers.  Returns the output folders.
     """
-    store_path = f"{root}/history_store"
-    store, rejects = C.history_load(history)
-    write_parquet(rejects, f"{root}/history_rejects")
-    write_parquet(store.repartition("user_id"), store_path)
     paths = {
         "offers": f"{root}/offers", "messages": f"{root}/offer_stream",
-        "rejects": f"{root}/quarantine", "counts": f"{root}/consumer_counts", "store": store_path,
+        "rejects": f"{root}/quarantine", "counts": f"{root}/consumer_counts",
     }
     decoded = D.decode_records(D.records(deliveries, keep_empty=True))
 
@@ -149,6 +154,13 @@ def discount_offers_stream(spark: SparkSession, deliveries: DataFrame, history:
     return paths
 
 
+def discount_offers_stream(spark: SparkSession, deliveries: DataFrame, history: DataFrame, root: str) -> dict[str, str]:
+    """The discount offer job: load the purchase history store first, then stream the offers."""
+    store_path = f"{root}/history_store"
+    C.write_history_store(history, store_path).write.mode("overwrite").parquet(f"{root}/history_rejects")
+    return {**offers_from_stream(spark, deliveries, store_path, root), "store": store_path}
+
+
 def dedup_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) -> DataFrame:
     """Drop re-delivered records: one row per sequence_number, from the smallest batch holding it.
 
@@ -235,6 +247,7 @@ def merge_landing_stream(spark: SparkSession, landing_dir: str, lake: DataFrame,
     table = f"{root}/lake"
     quarantine = f"{root}/quarantine"
     runs = spark.readStream.schema(ORDER_LANDINGS).option("maxFilesPerTrigger", "1").json(landing_dir)
+    # The landing folder may be partitioned by run_id (run_id=N/...); files arrive oldest first.
 
     def write(batch: DataFrame, epoch: int) -> None:
         previous = _versions_before(spark, table, epoch + 1)
