@@ -354,3 +354,24 @@ WITH {_PC}, c AS (SELECT product_id, count(*) AS clicks FROM q GROUP BY 1)
 SELECT product_id, clicks, clicks / (SELECT count(*) FROM q) AS share
 FROM c WHERE clicks > 0.01 * (SELECT count(*) FROM q)
 """
+
+
+def run_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key and not-null constraints of the history bulk load; rejects go to a quarantine folder."""
+    from pipewright.operators.mutations import constraint_check
+    from pipewright.session import new_run_dir
+    from pipewright.sources.files import write_parquet
+
+    kept, rejects = constraint_check(
+        read_table(spark, tables_dir, "purchase_history"), "user_id",
+        ["total_orders", "total_items_purchased"], "line_no",
+    )
+    write_parquet(rejects, new_run_dir(spark, "quarantine", "purchase_history"))
+    return kept
+
+
+CONSTRAINT_CHECK_SQL = """
+SELECT user_id, total_orders, total_items_purchased, line_no FROM purchase_history
+WHERE user_id IS NOT NULL AND total_orders IS NOT NULL AND total_items_purchased IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY line_no) = 1
+"""
