@@ -23,9 +23,10 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
     """Raise if ``path`` is, contains or lies inside a folder the plan reads."""
-    target = _qualified(df.sparkSession, path)
+    spark = df.sparkSession
+    target = _qualified(spark, path)
     for src in df.inputFiles():
-        src = src.rstrip("/")
+        src = _qualified(spark, src)
         if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads {src}")
 
