@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipewright.functions.json import is_object, json_text, member, to_json_keep_nulls
+from pipewright.functions.json import computed_once, is_object, json_text, member, to_json_keep_nulls
 from pipewright.operators.mutations import keyed_put
 from pipewright.schemas import TXN_FIELDS
 from pipewright.sources.tables import read_table
@@ -27,8 +27,7 @@ ADDED = "Transaction added to the database!"
 
 def unwrap_requests(requests: DataFrame) -> DataFrame:
     """Add ``inner`` (the text under a string ``body`` member, else the payload) and ``wrapped``."""
-    outer = F.try_parse_json("payload")
-    d = requests.withColumn("_outer", outer)
+    d = computed_once(requests, _outer=F.try_parse_json("payload"))
     body = member(F.col("_outer"), "body")
     wrapped = F.coalesce(is_object(F.col("_outer")) & (F.schema_of_variant(body) == F.lit("STRING")), F.lit(False))
     d = d.withColumn("wrapped", wrapped)
@@ -43,11 +42,11 @@ def _first_missing(keys: Column, fields: list[str]) -> Column:
 
 def validate_writes(unwrapped: DataFrame) -> DataFrame:
     """Write requests with malformed, missing_field (first absent member) and valid."""
-    d = unwrapped.withColumn("body_v", F.try_parse_json("inner"))
+    d = computed_once(unwrapped, body_v=F.try_parse_json("inner"), _keys=F.json_object_keys("inner"))
     d = d.withColumn("malformed", ~is_object(F.col("body_v")))
     d = d.withColumn(
         "missing_field",
-        F.when(~F.col("malformed"), _first_missing(F.json_object_keys("inner"), TXN_FIELDS)),
+        F.when(~F.col("malformed"), _first_missing(F.col("_keys"), TXN_FIELDS)),
     )
     return d.withColumn("valid", ~F.col("malformed") & F.col("missing_field").isNull())
 
@@ -71,11 +70,14 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     """
     d = validate_writes(unwrap_requests(requests))
     v = F.col("body_v")
-    d = d.withColumn("key", F.when(~F.col("malformed"), json_text(member(v, "transaction_id"))))
-    d = d.withColumn("_key_present", F.coalesce(F.array_contains(F.json_object_keys("inner"), F.lit("transaction_id")), F.lit(False)))
-    d = d.withColumn("num_items", F.when(F.col("valid"), _num_items(member(v, "num_items"))))
-    for f in ("user_id", "creation_date", "product_id", "transaction_status"):
-        d = d.withColumn(f, F.when(F.col("valid"), json_text(member(v, f))))
+    d = computed_once(
+        d,
+        key=F.when(~F.col("malformed"), json_text(member(v, "transaction_id"))),
+        _key_present=F.coalesce(F.array_contains(F.col("_keys"), F.lit("transaction_id")), F.lit(False)),
+        num_items=F.when(F.col("valid"), _num_items(member(v, "num_items"))),
+        **{f: F.when(F.col("valid"), json_text(member(v, f)))
+           for f in ("user_id", "creation_date", "product_id", "transaction_status")},
+    )
     storable = F.coalesce(F.col("key") != F.lit(""), F.lit(False)) & F.col("num_items").isNotNull()
     write_status = (
         F.when(F.col("malformed") | F.col("missing_field").isNotNull(), F.lit(400))
