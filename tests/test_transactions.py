@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pipewright.plans import transactions as T
 from pipewright.sources.tables import read_table
-from reference_models import run_transactions
+from service_models import run_transactions
 
 
 @pytest.fixture(scope="module")
