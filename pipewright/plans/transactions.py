@@ -124,22 +124,40 @@ def keyed_lookup(requests: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame) -> DataFrame:
-    """Status and body per request, reads answered from the store as of their arrival.
-
-    Writes and reads of one key are ordered by request_id; for each read the
-    latest accepted write before it is carried forward with a window.
+def stored_as_of(keyed: DataFrame, block: int) -> DataFrame:
+    """For each read, the latest accepted write to its key with a smaller request_id.
+
+    ``keyed`` has key, request_id, route and ``_item`` (the stored item of an
+    accepted write, else null).  A single window over the key would put every
+    request of a hot key into one task, so the as-of lookup runs in two
+    bounded levels: within blocks of ``block`` consecutive request ids, then
+    across the blocks of a key, carrying the last item of each earlier block.
     """
+    keyed = keyed.withColumn("_block", F.floor(F.col("request_id") / F.lit(block)))
+    within = Window.partitionBy("key", "_block").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = keyed.withColumn("_in_block", F.last("_item", ignorenulls=True).over(within))
+    block_last = keyed.where(F.col("_item").isNotNull()).groupBy("key", "_block").agg(
+        F.max_by("_item", "request_id").alias("_block_last")
+    )
+    read_blocks = keyed.where(F.col("route") == F.lit("read")).select("key", "_block").distinct()
+    blocks = read_blocks.join(block_last, ["key", "_block"], "full_outer")
+    across = Window.partitionBy("key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.withColumn("_before", F.last("_block_last", ignorenulls=True).over(across)).select(
+        "key", "_block", "_before"
+    )
+    joined = keyed.join(carried, ["key", "_block"], "left")
+    stored = F.when(F.col("route") == F.lit("read"), F.coalesce("_in_block", "_before"))
+    return joined.withColumn("_stored", stored).drop("_block", "_in_block", "_before")
+
+
+def answer_requests(requests: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Status and body per request, reads answered from the store as of their arrival."""
     c = classify_requests(requests)
     item = F.when(
         (F.col("route") == F.lit("write")) & (F.col("status") == F.lit(200)),
         F.struct(*[F.col("key").alias("transaction_id"), *[F.col(f) for f in TXN_FIELDS[1:]]]),
     )
-    keyed = c.withColumn("_item", item)
-    as_of = Window.partitionBy("key").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
-    answered = keyed.withColumn(
-        "_stored", F.when(F.col("route") == F.lit("read"), F.last("_item", ignorenulls=True).over(as_of))
-    )
+    answered = stored_as_of(c.withColumn("_item", item), block)
     message = lambda text: F.to_json(F.array(text)).substr(F.lit(2), F.length(F.to_json(F.array(text))) - 2)
     read_status = F.coalesce(F.col("status"), F.when(F.col("_stored").isNotNull(), F.lit(200)).otherwise(F.lit(404)))
     status = F.when(F.col("route") == F.lit("write"), F.col("status")).otherwise(read_status)

@@ -78,3 +78,10 @@ def test_odd_requests(spark):
     assert json.loads(got[5][1])["num_items"] == 2.0
     assert json.loads(got[10][1])["user_id"] is None
     assert got[0][0] == 404
+
+
+def test_as_of_reads_across_request_blocks(requests, model):
+    # Small blocks exercise the carry of earlier blocks' last writes.
+    expected, _ = model
+    got = {r.request_id: r.status_code for r in T.answer_requests(requests, block=7).collect()}
+    assert got == {k: v[0] for k, v in expected.items()}
