@@ -83,12 +83,15 @@ def wallclock_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def _utc_micros(c: Column | str) -> Column:
+    """Microseconds since the epoch of a wall-clock time read as UTC, whatever the session zone."""
+    return F.unix_micros(F.concat(_col(c).cast("string"), F.lit("Z")).try_cast("timestamp"))
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    """Elapsed hours from ``start`` to ``end`` of two wall-clock times, as double."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros / F.lit(3_600_000_000.0)
+    """Elapsed hours from ``start`` to ``end`` of two wall-clock times, as double (no daylight-saving shifts)."""
+    return (_utc_micros(end) - _utc_micros(start)) / F.lit(3_600_000_000.0)
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros / F.lit(60_000_000.0)
+    return (_utc_micros(end) - _utc_micros(start)) / F.lit(60_000_000.0)
