@@ -12,6 +12,8 @@ to repeat:
 2. the whole stretch of text that such a run covers;
 3. the first ``SPAN`` bytes of each single suffix, only where a digit group
    holds different stretches, that is around the ends of repeated passages.
+   A group of few stretches is sorted inside one task; the suffixes of a
+   crowded group are spread over all tasks.
 
 Equal groups after the last pass are exactly the repeated strings.
 """
@@ -25,10 +27,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipewright.llm.common import staged, text_mark
+from pipewright.llm.common import pack, staged, text_mark, unpack
 
 SPAN = 200
-ANCHOR = 80
+ANCHOR = 64
+#: Groups with more different stretches than this are sorted across tasks.
+CROWD = 256
 _PIECE = 1 << 20
 _ODD = 0xD1342543DE82EF95
 
@@ -106,26 +110,58 @@ def _lists(rows: list[tuple[np.ndarray, ...]], fields: dict[str, type]) -> pa.Ar
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, list(fields)))
 
 
-def _bytes(text: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(text.as_buffer() or b"", np.uint8)
+def _runs(texts: pa.Array) -> pa.Array:
+    rows = [runs(np.frombuffer(t.as_py().encode(), np.uint8)) for t in texts]
+    return _lists(rows, dict.fromkeys(("start", "n", "first", "stretch"), np.int64))
 
 
-def _runs(texts: pa.Array) -> pa.Array:
-    return _lists([runs(_bytes(t)) for t in texts], dict.fromkeys(("start", "n", "first", "stretch"), np.int64))
+def _stretches(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The bytes of the wanted runs of each text."""
+    found = []
+    for text, chosen in zip(texts, wanted):
+        data = unpack(text)
+        found.append([data[r["start"]:r["start"] + r["n"] + SPAN - 1] for r in chosen.as_py()])
+    return pa.array(found, pa.list_(pa.binary()))
 
 
-def _suffixes(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+def _suffixes(stretches: pa.Array) -> pa.Array:
+    """Two hashes for each ``SPAN``-byte string of each stretch."""
     rows = []
-    for text, chosen in zip(texts, wanted):
-        data, parts = _bytes(text), []
-        for run in chosen.as_py():
-            start, n = run["start"], run["n"]
-            piece = data[start:start + n + SPAN - 1]
-            heads, tails = slice(0, n), slice(SPAN, SPAN + n)
-            parts.append((_Hasher(piece, 2)(heads, tails), _Hasher(piece, 3)(heads, tails),
-                          np.arange(start, start + n), np.full(n, run["copies"])))
-        rows.append(tuple(np.concatenate(p) for p in zip(*parts)))
-    return _lists(rows, dict.fromkeys(("a", "b", "start", "copies"), np.int64))
+    for stretch in stretches:
+        data = np.frombuffer(stretch.as_py(), np.uint8)
+        n = len(data) - SPAN + 1
+        heads, tails = slice(0, n), slice(SPAN, SPAN + n)
+        rows.append((_Hasher(data, 2)(heads, tails), _Hasher(data, 3)(heads, tails), np.arange(n)))
+    return _lists(rows, dict.fromkeys(("a", "b", "at"), np.int64))
+
+
+def repeats_in_group(stretches: list[bytes], copies: np.ndarray) -> list[tuple[int, int, int]]:
+    """Byte ranges (stretch, start, end) covered by strings that occur more than once in the group.
+
+    ``copies`` says how often each stretch occurs; stretches with several
+    copies repeat anyway and are not reported.
+    """
+    sizes = np.array([len(s) for s in stretches])
+    n = sizes - SPAN + 1
+    member = np.repeat(np.arange(len(n)), n)
+    at = np.arange(len(member)) - np.repeat(np.cumsum(n) - n, n)
+    begin = np.repeat(np.cumsum(sizes) - sizes, n) + at
+    hashes = _Hasher(np.frombuffer(b"".join(stretches), np.uint8), 2)(begin, begin + SPAN)
+    _, which = np.unique(hashes, return_inverse=True)
+    hit = (np.bincount(which, copies[member])[which] > 1) & (copies[member] == 1)
+    opens = np.flatnonzero(hit & ~(np.roll(hit, 1) & (at > 0)))
+    closes = np.flatnonzero(hit & ~(np.roll(hit, -1) & (at < n[member] - 1)))
+    return list(zip(member[opens].tolist(), at[opens].tolist(), (at[closes] + SPAN).tolist()))
+
+
+def _group_repeats(groups: pa.Array) -> pa.Array:
+    """Repeated ranges of all groups, each with its stretch's place in the group."""
+    found = []
+    for group in groups:
+        members = group.values
+        ranges = repeats_in_group(members.field("bytes").to_pylist(), members.field("copies").to_numpy())
+        found.append([{"member": m, "lo": a, "hi": b} for m, a, b in ranges])
+    return pa.array(found, pa.list_(pa.struct([("member", pa.int32()), ("lo", pa.int64()), ("hi", pa.int64())])))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -142,7 +178,7 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _cut(texts: pa.Array, found: pa.Array) -> pa.Array:
     kept, removed = [], []
     for text, spans in zip(texts, found):
-        data = text.as_py().encode()
+        data = unpack(text)
         spans = merged([(s["start"], s["end"]) for s in spans.as_py() or []])
         edges = [0] + [e for span in spans for e in span] + [len(data)]
         kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -167,10 +203,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     bytes stay whole; further columns are dropped.
     """
     runs_of = F.arrow_udf(_runs, "array<struct<start bigint, n bigint, first bigint, stretch bigint>>")
-    suffixes_of = F.arrow_udf(_suffixes, "array<struct<a bigint, b bigint, start bigint, copies bigint>>")
+    stretches_of = F.arrow_udf(_stretches, "array<binary>")
+    suffixes_of = F.arrow_udf(_suffixes, "array<struct<a bigint, b bigint, at bigint>>")
+    repeats_of = F.arrow_udf(_group_repeats, "array<struct<member int, lo bigint, hi bigint>>")
     cut_out = F.arrow_udf(_cut, "struct<kept binary, spans array<struct<start bigint, end bigint>>>")
+
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "mark", text_mark(F.col("text")).bitwiseAND(F.lit((1 << 24) - 1)))
+    packed = texts.select("doc_id", "mark", F.octet_length("text").cast("long").alias("n_bytes"),
+                          F.arrow_udf(pack, "binary")("text").alias("packed"))
     start, n = F.col("spot").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftright("spot", 32).bitwiseAND(F.lit(255))
     mark = F.shiftrightunsigned("spot", 40)
 
@@ -179,27 +220,40 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = digits.groupBy("first").agg(
         F.count(F.lit(1)).alias("rows"), F.min("stretch").alias("low"), F.max("stretch").alias("high")
     ).where("rows > 1").select("first", (F.col("low") != F.col("high")).alias("mixed"))
-    second = staged(digits.join(shared, "first").select("doc_id", "spot", "stretch", "mixed"), "runs")
+    second = staged(digits.join(shared, "first").select("doc_id", "spot", "first", "stretch", "mixed"), "runs")
 
-    stretches = staged(second.where("mixed").groupBy("stretch").agg(
+    stretches = staged(second.where("mixed").groupBy("first", "stretch").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "spot")).alias("place")), "stretches")
+    crowded = stretches.groupBy("first").agg((F.count(F.lit(1)) > CROWD).alias("crowded"))
     wanted = (
-        stretches.select("copies", "place.*").select(F.col("doc_id").alias("run_id"), mark.alias("run_mark"),
-                                                     F.struct(start.alias("start"), n.alias("n"), "copies").alias("run"))
+        stretches.join(crowded, "first").select("first", "copies", "crowded", "place.*")
+        .select(F.col("doc_id").alias("run_id"), mark.alias("run_mark"),
+                F.struct(start.alias("start"), n.alias("n"), "first", "copies", "crowded").alias("run"))
         .groupBy("run_id", "run_mark").agg(F.collect_list("run").alias("runs"))
     )
-    in_run = texts["doc_id"].eqNullSafe(wanted["run_id"]) & (texts["mark"] == wanted["run_mark"])
-    third = staged(texts.join(wanted, in_run).select("doc_id", "mark", F.inline(suffixes_of("text", "runs"))), "suffixes")
-    repeated = third.groupBy("a", "b").agg(F.sum("copies").alias("total")).where("total > 1").select("a", "b")
-    single = third.where("copies = 1").join(repeated, ["a", "b"]).select(
-        "doc_id", "mark", "start", (F.col("start") + SPAN).alias("end"))
+    in_run = packed["doc_id"].eqNullSafe(wanted["run_id"]) & (packed["mark"] == wanted["run_mark"])
+    third = staged(
+        packed.join(wanted, in_run)
+        .select("doc_id", "mark", F.inline(F.arrays_zip("runs", stretches_of("packed", "runs").alias("bytes"))))
+        .select("doc_id", "mark", "runs.*", "bytes"), "stretch-bytes")
+
+    groups = third.where("NOT crowded").groupBy("first").agg(
+        F.collect_list(F.struct("doc_id", "mark", "start", "copies", "bytes")).alias("members"))
+    in_groups = (
+        groups.select("members", F.inline(repeats_of("members")))
+        .select(F.element_at("members", F.col("member") + 1).alias("m"), "lo", "hi")
+        .select("m.doc_id", "m.mark", (F.col("m.start") + F.col("lo")).alias("start"), (F.col("m.start") + F.col("hi")).alias("end"))
+    )
+    suffixes = third.where("crowded").select("doc_id", "mark", "start", "copies", F.inline(suffixes_of("bytes")))
+    repeated = suffixes.groupBy("a", "b").agg(F.sum("copies").alias("total")).where("total > 1").select("a", "b")
+    across = suffixes.where("copies = 1").join(repeated, ["a", "b"]).select(
+        "doc_id", "mark", (F.col("start") + F.col("at")).alias("start"), (F.col("start") + F.col("at") + SPAN).alias("end"))
 
-    again = second.where("mixed").join(stretches.where("copies > 1").select("stretch"), "stretch")
+    again = second.where("mixed").join(stretches.where("copies > 1").select("first", "stretch"), ["first", "stretch"])
     whole = second.where("NOT mixed").select("doc_id", "spot").union(again.select("doc_id", "spot")).select(
         "doc_id", mark.alias("mark"), start.alias("start"), (start + n + (SPAN - 1)).alias("end"))
-    found = whole.union(single).groupBy(F.col("doc_id").alias("cut_id"), F.col("mark").alias("cut_mark")).agg(
+    found = whole.union(in_groups).union(across).groupBy(F.col("doc_id").alias("cut_id"), F.col("mark").alias("cut_mark")).agg(
         F.collect_list(F.struct("start", "end")).alias("found"))
-    in_cut = texts["doc_id"].eqNullSafe(found["cut_id"]) & (texts["mark"] == found["cut_mark"])
-    cut = texts.join(found, in_cut, "left").select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut_out("text", "found").alias("cut"))
+    in_cut = packed["doc_id"].eqNullSafe(found["cut_id"]) & (packed["mark"] == found["cut_mark"])
+    cut = packed.join(found, in_cut, "left").select("doc_id", "n_bytes", cut_out("packed", "found").alias("cut"))
     return cut.select("doc_id", "n_bytes", "cut.*")
