@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewright.llm.common import ascii_lower
+from pipewright.llm.common import ascii_lower, staged
 
 SALTS = 16
 
@@ -32,10 +32,11 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         .groupBy("text_sha256", "salt", "content")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
     )
-    winners = (
+    winners = staged(
         salted.groupBy("text_sha256", "content")
         .agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
-        .select("text_sha256", F.xxhash64("content").alias("mark"), "keep_id", "group_size")
+        .select("text_sha256", F.xxhash64("content").alias("mark"), "keep_id", "group_size"),
+        "winners",
     )
     labelled = rows.select("doc_id", "text_sha256", F.xxhash64("content").alias("mark"))
     return labelled.join(winners, ["text_sha256", "mark"]).select(

@@ -65,7 +65,7 @@ def near_duplicates(
     roots = linked_fingerprints(distinct.select("fp"), max_bits, blocks)
     rooted = staged(distinct.join(roots, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"), "first_id"), "roots")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = rooted.join(smallest, "root").select("fp", "component_id")
+    labels = staged(rooted.join(smallest, "root").select("fp", "component_id"), "labels")
     return marked.join(labels, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 

@@ -31,9 +31,10 @@ from pipewright.llm.common import pack, staged, text_mark, unpack
 
 SPAN = 200
 ANCHOR = 64
-#: Groups with more different stretches than this are sorted across tasks.
-CROWD = 256
+#: Groups with more different stretches than this, some five megabytes, are sorted across tasks.
+CROWD = 1 << 14
 _PIECE = 1 << 20
+_TOGETHER = _PIECE // (2 * SPAN)  # so many stretches always fit in a piece
 _ODD = 0xD1342543DE82EF95
 
 
@@ -135,18 +136,27 @@ def _suffixes(stretches: pa.Array) -> pa.Array:
     return _lists(rows, dict.fromkeys(("a", "b", "at"), np.int64))
 
 
+def _joint_hashes(stretches: list[bytes]) -> np.ndarray:
+    """Hashes of the ``SPAN``-byte strings of several stretches, in order."""
+    data = np.frombuffer(b"".join(stretches), np.uint8)
+    ends = np.cumsum([len(s) for s in stretches])
+    inside = np.ones(len(data), bool)
+    for back in range(1, SPAN):
+        inside[ends - back] = False
+    begin = np.flatnonzero(inside)
+    return _Hasher(data, 2)(begin, begin + SPAN)
+
+
 def repeats_in_group(stretches: list[bytes], copies: np.ndarray) -> list[tuple[int, int, int]]:
     """Byte ranges (stretch, start, end) covered by strings that occur more than once in the group.
 
     ``copies`` says how often each stretch occurs; stretches with several
     copies repeat anyway and are not reported.
     """
-    sizes = np.array([len(s) for s in stretches])
-    n = sizes - SPAN + 1
+    n = np.array([len(s) for s in stretches]) - SPAN + 1
     member = np.repeat(np.arange(len(n)), n)
     at = np.arange(len(member)) - np.repeat(np.cumsum(n) - n, n)
-    begin = np.repeat(np.cumsum(sizes) - sizes, n) + at
-    hashes = _Hasher(np.frombuffer(b"".join(stretches), np.uint8), 2)(begin, begin + SPAN)
+    hashes = np.concatenate([_joint_hashes(stretches[i:i + _TOGETHER]) for i in range(0, len(stretches), _TOGETHER)])
     _, which = np.unique(hashes, return_inverse=True)
     hit = (np.bincount(which, copies[member])[which] > 1) & (copies[member] == 1)
     opens = np.flatnonzero(hit & ~(np.roll(hit, 1) & (at > 0)))
@@ -217,9 +227,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     digits = texts.select("doc_id", "mark", F.inline(runs_of("text"))).select(
         "doc_id", _spot(F.col("mark"), F.col("n"), F.col("start")).alias("spot"), "first", "stretch")
-    shared = digits.groupBy("first").agg(
+    shared = staged(digits.groupBy("first").agg(
         F.count(F.lit(1)).alias("rows"), F.min("stretch").alias("low"), F.max("stretch").alias("high")
-    ).where("rows > 1").select("first", (F.col("low") != F.col("high")).alias("mixed"))
+    ).where("rows > 1").select("first", (F.col("low") != F.col("high")).alias("mixed")), "digits")
     second = staged(digits.join(shared, "first").select("doc_id", "spot", "first", "stretch", "mixed"), "runs")
 
     stretches = staged(second.where("mixed").groupBy("first", "stretch").agg(
