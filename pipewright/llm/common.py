@@ -33,6 +33,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole ``labels`` table."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+
+
 def text_mark(text: Column) -> Column:
     """A hash of the text that tells apart rows sharing a ``doc_id`` (or having none)."""
     return F.xxhash64(F.coalesce(text, F.lit("")))

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.llm import bpe, decontaminate, exact_dedup, simhash, substring_dedup
-from pipewright.llm.common import documents
+from pipewright.llm import (
+    bpe, decontaminate, exact_dedup, line_dedup, pseudonyms, quality, secrets, simhash, substring_dedup, toxicity,
+)
+from pipewright.llm.common import documents, labels
 
 
 def run_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +53,41 @@ def run_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its quality score, from a model fitted to ``labels``."""
+    docs = documents(spark, tables_dir)
+    return quality.score_quality(docs, quality.train(docs, labels(spark, tables_dir)))
+
+
+def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its toxicity score, from a model fitted to ``labels``."""
+    docs = documents(spark, tables_dir)
+    return toxicity.score_toxicity(docs, toxicity.train(docs, labels(spark, tables_dir)))
+
+
+def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the places of credentials in it."""
+    found = secrets.find_secrets(documents(spark, tables_dir))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(secrets.listed("base"), 256).alias("base_sha256"), secrets.listed("spans").alias("spans"),
+        F.col("live").alias("n_live"),
+    )
+
+
+def run_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with personal numbers, dates and addresses under pseudonyms.
+
+    The session setting ``spark.pipewright.pseudonymKey`` holds the secret key;
+    the built-in value only serves trials.
+    """
+    key = spark.conf.get("spark.pipewright.pseudonymKey", "trial key")
+    return pseudonyms.pseudonymise(documents(spark, tables_dir), key)
+
+
+def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    return line_dedup.deduplicate_lines(documents(spark, tables_dir).select("doc_id", "text"))
