@@ -9,6 +9,7 @@ from __future__ import annotations
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pipewright.llm.common import staged
@@ -81,8 +82,10 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int, blocks: int) ->
     dense group of thousands of variants costs about one comparison each.
     """
     keyed = fingerprints.select("fp", F.explode(block_keys(F.col("fp"), max_bits, blocks)).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("fp").alias("first"), F.max("fp").alias("last")).where("first != last")
-    grouped = staged(keyed.join(shared.select("key", "first"), "key"), "blocks")
+    in_order = W.partitionBy("key").orderBy("fp")
+    grouped = staged(
+        keyed.select("key", "fp", F.first("fp").over(in_order).alias("first"), F.lead("fp").over(in_order).alias("next"))
+        .where("fp != first OR next IS NOT NULL").drop("next"), "blocks")
     near_first = grouped.where("fp != first").where(_close("fp", "first", max_bits))
     roots = components(near_first.select(F.col("fp").alias("a"), F.col("first").alias("b")))
 
