@@ -13,10 +13,11 @@ import functools
 import os
 import struct
 
+import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Splits a text into pre-tokens; merges never cross them.
@@ -115,36 +116,21 @@ def read_rank_file(tokenizer_dir: str | None = None) -> bytes:
         return f.read()
 
 
-def token_ids(spark: SparkSession, text: Column, raw: bytes, pattern: str = PATTERN) -> Column:
-    """Token ids of a text column (null: no tokens), as ``array<int>``."""
-    shared = spark.sparkContext.broadcast(raw)  # one vocabulary file, about a megabyte
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(shared.value, pattern)
-        return pa.array((codec.encode(t.as_py()) for t in texts), pa.list_(pa.int32()))
-
-    return encode(F.coalesce(text, F.lit("")))
-
-
-def token_bytes(spark: SparkSession, ids: Column, raw: bytes, pattern: str = PATTERN) -> Column:
-    """The bytes that an ``array<int>`` column of token ids stands for (null: none)."""
-    shared = spark.sparkContext.broadcast(raw)
-
-    @F.arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        codec = _codec(shared.value, pattern)
-        return pa.array((codec.decode(r.as_py() or []) for r in rows), pa.binary())
-
-    return decode(ids)
-
-
-def encode_documents(docs: DataFrame, raw: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, raw: bytes, pattern: str = PATTERN) -> DataFrame:
     """``doc_id, ids, decoded``: each whole text encoded, and its ids decoded again.
 
     Row by row: repeated rows and null ids pass through, a null or empty text
     has no tokens, other columns are dropped.
     """
-    spark = docs.sparkSession
-    ids = docs.select("doc_id", token_ids(spark, F.col("text"), raw).alias("ids"))
-    return ids.withColumn("decoded", token_bytes(spark, F.col("ids"), raw))
+    shared = docs.sparkSession.sparkContext.broadcast(raw)
+
+    @F.arrow_udf("struct<ids array<int>, decoded binary>")  # one call, so that no text is encoded twice
+    def round_trip(texts: pa.Array) -> pa.Array:
+        codec = _codec(shared.value, pattern)
+        ids = [np.array(codec.encode(t.as_py()), np.int32) for t in texts]
+        ends = np.cumsum([0] + [len(i) for i in ids])
+        flat = pa.array(np.concatenate([np.empty(0, np.int32), *ids]))
+        decoded = pa.array((codec.decode(i.tolist()) for i in ids), pa.binary())
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), decoded], ["ids", "decoded"])
+
+    return docs.select("doc_id", round_trip(F.coalesce("text", F.lit(""))).alias("r")).select("doc_id", "r.*")
