@@ -6,13 +6,15 @@ one succeeded:
 1. read the bookmark for the source table (default when absent);
 2. extract rows at or after it, with the filter pushed into the source read;
 3. land the batch as JSON in its own run folder (skipped when empty);
-4. advance the bookmark to the maximum found in the *landed* rows, so the
-   bookmark never moves past data that was not landed;
-5. create the lake table from the batch, or upsert the batch into it, as a
-   new table version.
-
-A crash between 3 and 4 is safe: the rerun reads the old bookmark and lands
-the same rows again, and the merge replaces rows whole.
+4. create the lake table from the batch, or upsert the batch into it, as a
+   new table version;
+5. advance the bookmark to the maximum found in the *landed* rows.
+
+The bookmark moves last, so a crash anywhere is safe: the rerun reads the old
+bookmark, lands the same rows again, and the merge replaces rows whole.
+Where extract and merge are separate jobs, the landing folder is the hand-over:
+the extract advances the bookmark once its run is landed, and
+``merge_landed_runs`` merges every run found there.
 """
 
 from __future__ import annotations
@@ -31,12 +33,13 @@ from pipewright.plans.order_sync import (
     merge_landings,
     replay_stats,
     resolve_bookmark,
+    run_conditional_update,
 )
 from pipewright.operators.mutations import upsert
 from pipewright.schemas import EXTRACT_STATE, LAKE_ORDERS, LANDED_ORDERS, ORDER_COLUMNS
 from pipewright.session import new_run_dir
 from pipewright.sources.files import land_json, read_landing, write_parquet
-from pipewright.sources.lake import latest_version, read_version, write_version
+from pipewright.sources.lake import landed_runs, latest_version, read_version, write_version
 from pipewright.sources.tables import read_table
 
 
@@ -55,11 +58,11 @@ def folders_under(root: str) -> SyncFolders:
     return SyncFolders(f"{root}/state", f"{root}/landing", f"{root}/lake", f"{root}/quarantine")
 
 
-def extract_orders(
+def land_orders(
     spark: SparkSession, source: DataFrame, folders: SyncFolders, run_ts: str,
     table: str = "ecom_orders", run_name: str | None = None,
 ) -> DataFrame | None:
-    """Steps 1-4.  Returns the landed batch read back, or None for an empty batch."""
+    """Steps 1-3.  Returns the landed batch read back, or None for an empty batch."""
     state = read_version(spark, folders.state, EXTRACT_STATE)
     column, since = resolve_bookmark(state, table)
     batch = landed_orders(incremental_extract(source, column, since))
@@ -67,14 +70,41 @@ def extract_orders(
         return None
     run_dir = f"{folders.landing}/run={run_name or run_ts.replace(' ', 'T').replace(':', '')}"
     land_json(batch, run_dir)
-    landed = read_landing(spark, run_dir, LANDED_ORDERS)
-    new_state = bookmark_advance(state, landed, table, column, run_ts)
-    write_version(new_state, folders.state)
+    return read_landing(spark, run_dir, LANDED_ORDERS)
+
+
+def advance_bookmark(
+    spark: SparkSession, landed: DataFrame, folders: SyncFolders, run_ts: str, table: str = "ecom_orders",
+) -> None:
+    """Step 5: move the table's bookmark to the newest landed change."""
+    state = read_version(spark, folders.state, EXTRACT_STATE)
+    column, _ = resolve_bookmark(state, table)
+    write_version(bookmark_advance(state, landed, table, column, run_ts), folders.state)
+
+
+def extract_orders(
+    spark: SparkSession, source: DataFrame, folders: SyncFolders, run_ts: str, run_name: str | None = None,
+) -> DataFrame | None:
+    """Land the changed orders for a later merge job, then advance the bookmark."""
+    landed = land_orders(spark, source, folders, run_ts, run_name=run_name)
+    if landed is not None:
+        advance_bookmark(spark, landed, folders, run_ts)
     return landed
 
 
+def merge_landed_runs(spark: SparkSession, folders: SyncFolders) -> DataFrame:
+    """Merge every complete run in the landing folder into the lake table, oldest run first.
+
+    Run folders are named by their start time, so their names give the order.
+    Merging replaces rows whole, so merging the same runs again changes nothing.
+    """
+    for run_dir in landed_runs(spark, folders.landing):
+        create_or_upsert(spark, read_landing(spark, run_dir, LANDED_ORDERS), folders)
+    return read_version(spark, folders.lake, LAKE_ORDERS)
+
+
 def create_or_upsert(spark: SparkSession, batch: DataFrame, folders: SyncFolders) -> int:
-    """Step 5: the first run creates the lake table, later runs upsert into a new version."""
+    """Step 4: the first run creates the lake table, later runs upsert into a new version."""
     accepted, rejected = accept_run(batch.select(*ORDER_COLUMNS))
     if not rejected.isEmpty():
         write_parquet(rejected, f"{folders.quarantine}/{latest_version(spark, folders.lake) or 0:06d}")
@@ -86,9 +116,10 @@ def create_or_upsert(spark: SparkSession, batch: DataFrame, folders: SyncFolders
 
 def order_sync(spark: SparkSession, source: DataFrame, folders: SyncFolders, run_ts: str) -> DataFrame:
     """One end-to-end sync run.  Returns the lake table's latest version."""
-    landed = extract_orders(spark, source, folders, run_ts)
+    landed = land_orders(spark, source, folders, run_ts)
     if landed is not None:
         create_or_upsert(spark, landed, folders)
+        advance_bookmark(spark, landed, folders, run_ts)
     return read_version(spark, folders.lake, LAKE_ORDERS)
 
 
@@ -111,6 +142,16 @@ def run_job_order_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed
 
 
+def run_job_landed_runs_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract orders twice, with shipped orders completed in between, then merge what both runs landed."""
+    folders = folders_under(new_run_dir(spark, "landed_runs_merge"))
+    seed(spark, read_table(spark, tables_dir, "extract_state"), folders.state)
+    seed(spark, read_table(spark, tables_dir, "lake_orders"), folders.lake)
+    extract_orders(spark, read_table(spark, tables_dir, "ecom_orders"), folders, RUN_TS)
+    extract_orders(spark, run_conditional_update(spark, tables_dir), folders, "2024-06-30 14:00:00")
+    return merge_landed_runs(spark, folders)
+
+
 def run_job_order_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     folders = folders_under(new_run_dir(spark, "order_sync"))
     seed(spark, read_table(spark, tables_dir, "extract_state"), folders.state)

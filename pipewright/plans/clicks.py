@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pipewright.functions.text import is_ipv4, product_id
 from pipewright.functions.times import click_time, click_wallclock
 from pipewright.operators.mutations import latest_per_key
+from pipewright.schemas import HISTORY_STORE
+from pipewright.sources.lake import read_version, write_version
 from pipewright.sources.tables import read_table
 
 MIN_ORDERS = 2
@@ -52,14 +54,20 @@ def history_store(history: DataFrame) -> DataFrame:
 
 
 def write_history_store(history: DataFrame, path: str) -> DataFrame:
-    """Load the history into the store at ``path`` (clustered by user_id); returns the rejects."""
-    from pipewright.sources.files import write_parquet
+    """Load the history as a new version of the store at ``path``; returns the rejects.
 
+    Readers keep the version they opened, and see the new one once it is complete.
+    """
     store, rejects = history_load(history)
-    write_parquet(store.repartition("user_id"), path)
+    write_version(store.repartition("user_id"), path)
     return rejects
 
 
+def read_history_store(spark: SparkSession, path: str) -> DataFrame:
+    """The store's latest complete version."""
+    return read_version(spark, path, HISTORY_STORE)
+
+
 def eligible_users(store: DataFrame, min_orders: int = MIN_ORDERS, min_items: int = MIN_ITEMS) -> DataFrame:
     """Stored users with strictly more than ``min_orders`` orders and ``min_items`` items."""
     return store.where(
@@ -256,14 +264,9 @@ def run_job_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pipewright.sources.files import write_parquet
 
     root = new_run_dir(spark, "purchase_history_store")
-    store, rejects = history_load(read_table(spark, tables_dir, "purchase_history"))
+    rejects = write_history_store(read_table(spark, tables_dir, "purchase_history"), f"{root}/store")
     write_parquet(rejects, f"{root}/rejects")
-    write_parquet(store.repartition("user_id"), f"{root}/store")
-    from pipewright.schemas import PURCHASE_HISTORY
-    from pyspark.sql.types import StructType
-
-    schema = StructType([f for f in PURCHASE_HISTORY.fields if f.name != "line_no"])
-    return spark.read.schema(schema).parquet(f"{root}/store")
+    return read_history_store(spark, f"{root}/store")
 
 
 # DuckDB statements over the raw tables.

@@ -209,11 +209,6 @@ def accept_run(run_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted.select(*ORDER_COLUMNS), rejected
 
 
-def upsert_orders(target: DataFrame, run_rows: DataFrame) -> DataFrame:
-    accepted, _ = accept_run(run_rows)
-    return upsert(target.select(*ORDER_COLUMNS), accepted, "order_id")
-
-
 # --- runners over a folder of raw tables -------------------------------------------------
 
 

@@ -17,17 +17,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipewright.functions.json import computed_once, is_object, json_text, member, to_json_keep_nulls
+from pipewright.functions.json import computed_once, is_object, json_text, member, parse_json, to_json_keep_nulls
 from pipewright.operators.mutations import keyed_put
 from pipewright.schemas import TXN_FIELDS
 from pipewright.sources.tables import read_table
 
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 ADDED = "Transaction added to the database!"
 
 
 def unwrap_requests(requests: DataFrame) -> DataFrame:
     """Add ``inner`` (the text under a string ``body`` member, else the payload) and ``wrapped``."""
-    d = computed_once(requests, _outer=F.try_parse_json("payload"))
+    d = computed_once(requests, _outer=parse_json(F.col("payload")))
     body = member(F.col("_outer"), "body")
     wrapped = F.coalesce(is_object(F.col("_outer")) & (F.schema_of_variant(body) == F.lit("STRING")), F.lit(False))
     d = d.withColumn("wrapped", wrapped)
@@ -42,7 +43,7 @@ def _first_missing(keys: Column, fields: list[str]) -> Column:
 
 def validate_writes(unwrapped: DataFrame) -> DataFrame:
     """Write requests with malformed, missing_field (first absent member) and valid."""
-    d = computed_once(unwrapped, body_v=F.try_parse_json("inner"), _keys=F.json_object_keys("inner"))
+    d = computed_once(unwrapped, body_v=parse_json(F.col("inner")), _keys=F.json_object_keys("inner"))
     d = d.withColumn("malformed", ~is_object(F.col("body_v")))
     d = d.withColumn(
         "missing_field",
@@ -55,7 +56,8 @@ def _num_items(v: Column) -> Column:
     """A JSON number, or text holding a number, as double; anything else null."""
     kind = F.schema_of_variant(v)
     as_number = F.try_variant_get(v, "$", "double")
-    as_text = F.try_variant_get(v, "$", "string").try_cast("double")
+    text = F.try_variant_get(v, "$", "string")
+    as_text = F.when(text.rlike(_NUMBER), text.try_cast("double"))  # a cast alone also takes 3d and 3f
     return F.when(kind == F.lit("STRING"), as_text).when(
         ~F.coalesce(F.is_variant_null(v), F.lit(True)) & ~kind.isin("BOOLEAN") & ~kind.startswith("OBJECT")
         & ~kind.startswith("ARRAY"), as_number

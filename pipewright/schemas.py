@@ -82,6 +82,9 @@ PURCHASE_HISTORY = StructType([
     StructField("line_no", LongType()),
 ])
 
+#: The keyed store that purchase history is loaded into.
+HISTORY_STORE = StructType([f for f in PURCHASE_HISTORY.fields if f.name != "line_no"])
+
 SHOP_USERS = StructType([
     StructField("id", LongType()),
     StructField("first_name", StringType()),
@@ -169,15 +172,6 @@ TXN_REQUESTS = StructType([
     StructField("payload", StringType()),
 ])
 
-STORED_TRANSACTIONS = StructType([
-    StructField("transaction_id", StringType()),
-    StructField("user_id", StringType()),
-    StructField("creation_date", StringType()),
-    StructField("product_id", StringType()),
-    StructField("num_items", DoubleType()),
-    StructField("transaction_status", StringType()),
-])
-
 FLIGHTS_TABLE = FLIGHT_RECORDS
 
 TABLE_SCHEMAS: dict[str, StructType] = {

@@ -41,6 +41,8 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
     }
     if shuffle_partitions:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from pipewright.functions.times import SECONDS_FORMAT
+from pipewright.session import new_run_dir
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -21,11 +22,23 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
+def _scanned_roots(df: DataFrame) -> list[str]:
+    """The paths that the plan's file scans were given, however many files lie below them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    relations = [leaves.apply(i) for i in range(leaves.size())]
+    roots = []
+    for leaf in relations:
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(i).toString() for i in range(paths.size())]
+    return roots
+
+
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
     """Raise if ``path`` is, contains or lies inside a folder the plan reads."""
     spark = df.sparkSession
     target = _qualified(spark, path)
-    for src in df.inputFiles():
+    for src in _scanned_roots(df):
         src = _qualified(spark, src)
         if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
             raise ValueError(f"refusing to overwrite {path}: the plan reads {src}")
@@ -87,7 +100,7 @@ def bulk_load_csv(
     (``escape``); line breaks inside quoted fields kept; ``null_value`` marks
     a null.  Returns (rows, rejects): a record that does not fit the schema is
     returned in ``rejects`` with its raw text instead of being silently
-    nulled.
+    nulled.  The file is parsed once, into a table that both parts read.
     """
     corrupt = "_corrupt_record"
     with_corrupt = StructType(schema.fields + [StructField(corrupt, StringType())])
@@ -99,6 +112,9 @@ def bulk_load_csv(
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
         .csv(path)
     )
+    parsed = new_run_dir(spark, "bulk_load")
+    df.write.parquet(parsed)
+    df = spark.read.schema(with_corrupt).parquet(parsed)
     rows = df.where(F.col(corrupt).isNull()).drop(corrupt)
     rejects = df.where(F.col(corrupt).isNotNull()).select(F.col(corrupt).alias("record"))
     return rows, rejects

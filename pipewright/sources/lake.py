@@ -45,6 +45,16 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
+def landed_runs(spark: SparkSession, landing: str) -> list[str]:
+    """Complete run folders below ``landing``, in name order."""
+    fs, root = _fs(spark, landing)
+    if not fs.exists(root):
+        return []
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    runs = [s.getPath() for s in fs.listStatus(root) if s.isDirectory()]
+    return sorted(str(p) for p in runs if fs.exists(marker(p, "_SUCCESS")))
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
     found = versions(spark, root)
     return found[-1] if found else None

@@ -20,20 +20,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, n) for n in names]
-
-
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one raw table as a file stream.
+    """Read one raw table, a single file or a folder of part files, as a file stream.
 
-    A file stream watches a folder, so the table's folder is watched with a
-    file-name filter that admits only this table's dataset.
+    A file stream wants a folder or a pattern; a pattern that only matches the
+    table's own path serves both layouts.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(tables_dir.rstrip("/"))
+    path = table_path(tables_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -24,17 +24,26 @@ from pipewright.schemas import (
     FLIGHT_RECORDS,
     LAKE_ORDERS,
     ORDER_COLUMNS,
-    ORDER_LANDINGS,
+    LANDED_ORDERS,
 )
 from pipewright.session import new_run_dir
-from pipewright.sources.files import write_parquet
-from pipewright.sources.lake import latest_version, read_version, write_version
+from pipewright.sources.catalog import declare_table
+from pipewright.sources.lake import latest_version, path_exists, read_version, write_version
 from pipewright.sources.tables import read_table, stream_table
 from pipewright.streaming.runner import epoch_path, run_available
 
+#: Names one landed run that is complete.
+RUN_MANIFEST = StructType([StructField("run_dir", StringType())])
 MESSAGE = StructType([StructField("key", StringType()), StructField("value", StringType())])
 
 
+def _result(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """What a stream has written to ``path``; no rows if its input was empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 # --- publishing ----------------------------------------------------------------------------
 
 
@@ -108,7 +117,8 @@ def consume_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) ->
     good = D.consumable_clicks(D.decode_records(D.records(deliveries).drop("_present")))
     out = f"{root}/clicks"
     run_available(good.writeStream.format("parquet").outputMode("append"), f"{root}/_checkpoints/consume", out)
-    return spark.read.parquet(out).select("batch_id", "sequence_number", *CLICK_COLUMNS)
+    fields = ["batch_id bigint", "sequence_number string", *(f"{c} string" for c in CLICK_COLUMNS)]
+    return _result(spark, out, ", ".join(fields))
 
 
 def stream_folder(spark: SparkSession, folder: str, schema=None, max_files: int | None = 1) -> DataFrame:
@@ -140,7 +150,7 @@ def offers_from_stream(spark: SparkSession, deliveries: DataFrame, store_path: s
     def write(batch: DataFrame, epoch: int) -> None:
         batch.persist()
         try:
-            current_store = spark.read.parquet(store_path)
+            current_store = C.read_history_store(spark, store_path)
             real = batch.where(F.col("_present"))
             offers = D.stream_offers(real, current_store)
             offers.write.mode("overwrite").parquet(epoch_path(paths["offers"], epoch))
@@ -179,7 +189,7 @@ def dedup_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) -> D
         )
 
     run_available(earliest.writeStream.outputMode("update").foreachBatch(write), f"{root}/_checkpoints/dedup")
-    rows = spark.read.parquet(updates)
+    rows = _result(spark, updates, "sequence_number string, batch_id bigint, data string")
     return rows.groupBy("sequence_number").agg(F.min(F.struct("batch_id", "data")).alias("e")).select(
         "sequence_number", "e.batch_id", "e.data"
     )
@@ -207,7 +217,8 @@ def product_clicks_windowed(spark: SparkSession, clicks: DataFrame, root: str) -
     agg = pc.groupBy(F.window("ts", "1 hour").alias("w"), "product_id").agg(F.count(F.lit(1)).alias("clicks"))
     out = _updated_result(spark, agg.select(F.col("w.start").alias("window_start"), "product_id", "clicks"), root, "hourly")
     # Counts only grow, so the latest value of a key is its largest.
-    return spark.read.parquet(out).groupBy("window_start", "product_id").agg(F.max("clicks").alias("clicks"))
+    counts = _result(spark, out, "window_start timestamp, product_id string, clicks bigint")
+    return counts.groupBy("window_start", "product_id").agg(F.max("clicks").alias("clicks"))
 
 
 def session_activity(spark: SparkSession, clicks: DataFrame, root: str, gap: str = "30 minutes") -> DataFrame:
@@ -227,7 +238,9 @@ def session_activity(spark: SparkSession, clicks: DataFrame, root: str, gap: str
         batch.write.mode("overwrite").parquet(out)
 
     run_available(agg.writeStream.outputMode("complete").foreachBatch(write), f"{root}/_checkpoints/sessions")
-    return spark.read.parquet(out).select(
+    sessions = _result(spark, out, "session_id string, session_start timestamp, session_end timestamp, clicks bigint, "
+                                   "product_views bigint, user_set array<string>")
+    return sessions.select(
         "session_id", "session_start", "session_end", "clicks", "product_views",
         F.size("user_set").cast("long").alias("users"),
     )
@@ -236,8 +249,17 @@ def session_activity(spark: SparkSession, clicks: DataFrame, root: str, gap: str
 # --- landed order runs ---------------------------------------------------------------------
 
 
-def merge_landing_stream(spark: SparkSession, landing_dir: str, lake: DataFrame, root: str) -> DataFrame:
-    """Merge landed order runs into the lake table as they arrive, one run per micro-batch.
+def announce_run(spark: SparkSession, run_dir: str, manifests: str) -> None:
+    """Tell the merge stream that all files of the run in ``run_dir`` are there."""
+    spark.createDataFrame([(run_dir,)], RUN_MANIFEST).coalesce(1).write.mode("append").json(manifests)
+
+
+def merge_landing_stream(spark: SparkSession, manifests: str, lake: DataFrame, root: str) -> DataFrame:
+    """Merge landed order runs into the lake table as they are announced, one run per micro-batch.
+
+    The stream follows the manifests written by ``announce_run``, one small
+    file per run, and reads the whole run folder that each names.  However
+    many files a run has, it is merged in one piece.
 
     The table version written by micro-batch ``n`` is built from version
     ``n`` (the base lake is version 0's content) and replaces version
@@ -246,13 +268,14 @@ def merge_landing_stream(spark: SparkSession, landing_dir: str, lake: DataFrame,
     """
     table = f"{root}/lake"
     quarantine = f"{root}/quarantine"
-    runs = spark.readStream.schema(ORDER_LANDINGS).option("maxFilesPerTrigger", "1").json(landing_dir)
-    # The landing folder may be partitioned by run_id (run_id=N/...); files arrive oldest first.
+    runs = spark.readStream.schema(RUN_MANIFEST).option("maxFilesPerTrigger", "1").json(manifests)
 
     def write(batch: DataFrame, epoch: int) -> None:
         previous = _versions_before(spark, table, epoch + 1)
         current = read_version(spark, table, LAKE_ORDERS, previous[-1]) if previous else lake.select(*ORDER_COLUMNS)
-        merged, rejected = merge_landings(current, batch)
+        run_dirs = [r.run_dir for r in batch.collect()]  # one small row per run
+        landed = spark.read.schema(LANDED_ORDERS).json(run_dirs).withColumn("run_id", F.lit(epoch).cast("long"))
+        merged, rejected = merge_landings(current, landed)
         rejected.write.mode("overwrite").parquet(epoch_path(quarantine, epoch))
         write_version(merged, table, version=epoch + 1)
 
@@ -267,7 +290,9 @@ def merge_landing_stream(spark: SparkSession, landing_dir: str, lake: DataFrame,
 
 def run_job_flight_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     read_table(spark, tables_dir, "flight_records")  # a missing input raises before anything starts
-    return flight_ingest(spark, stream_table(spark, tables_dir, "flight_records"), new_run_dir(spark, "flight_ingest"))
+    root = new_run_dir(spark, "flight_ingest")
+    declare_table(spark, "pipewright_feed.flights", FLIGHT_RECORDS, f"{root}/flights")
+    return flight_ingest(spark, stream_table(spark, tables_dir, "flight_records"), root)
 
 
 def run_flight_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,6 @@ replayed micro-batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -26,12 +23,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
 
 def epoch_path(root: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/epoch={epoch:09d}"
-
-
-def per_epoch(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a micro-batch writer; the wrapped function receives (batch, epoch id)."""
-
-    def handler(batch: DataFrame, epoch: int) -> None:
-        write(batch, epoch)
-
-    return handler

@@ -45,13 +45,15 @@ def test_landed_runs_stream_merge_is_idempotent(spark, tables_dir, tmp_path):
     landings = read_table(spark, tables_dir, "order_landings").where(F.col("run_id") <= 4)
     lake = read_table(spark, tables_dir, "lake_orders")
     folder = str(tmp_path / "arrivals")
-    landings.write.partitionBy("run_id").json(folder)
+    landings.repartition(4).write.partitionBy("run_id").json(folder)  # several files a run
+    for run_id in range(1, 5):
+        SJ.announce_run(spark, f"{folder}/run_id={run_id}", f"{folder}-manifests")
     root = str(tmp_path / "merge")
-    out = SJ.merge_landing_stream(spark, folder, lake, root)
+    out = SJ.merge_landing_stream(spark, f"{folder}-manifests", lake, root)
     expected, _ = O.merge_landings(lake, landings)
     rows = Counter(tuple(r) for r in out.select(*ORDER_COLUMNS).collect())
     assert rows == Counter(tuple(r) for r in expected.collect())
-    rerun = SJ.merge_landing_stream(spark, folder, lake, root)
+    rerun = SJ.merge_landing_stream(spark, f"{folder}-manifests", lake, root)
     assert Counter(tuple(r) for r in rerun.collect()) == rows
 
 
