@@ -54,7 +54,7 @@ def candidates(texts: DataFrame) -> DataFrame:
     split = texts.where(F.col("text").rlike(_any_of(kinds))).select(*keep, F.explode(parts).alias("p")).where(F.size("p.found") > 0)
     pieces = split.select(
         *keep, "p.kind", "p.rank", F.posexplode(F.arrays_zip("p.gaps", "p.found")).alias("i", "piece")
-    ).select(*keep, "kind", "rank", "i", F.length("piece.gaps").alias("gap"), F.col("piece.found").alias("match"))
+    ).select(*keep, "kind", "rank", "i", F.length("piece.gaps").alias("gap"), F.col("piece.found").alias("match")).distinct()
     so_far = W.partitionBy(*keep, "kind").orderBy("i").rowsBetween(W.unboundedPreceding, W.currentRow)
     size = F.length("match")
     end = F.sum(F.col("gap") + F.coalesce(size, F.lit(0))).over(so_far)
