@@ -10,7 +10,7 @@ comparing texts in column order, so the choice never depends on file order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipewright.functions.times import flight_wallclock, minutes_between
@@ -76,6 +76,28 @@ def flight_delays(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
     )
 
 
+def gate_changes(records: DataFrame) -> DataFrame:
+    """Flights whose gate or terminal changed between records, with first and last values.
+
+    Empty values and records without a readable time do not count; repeated
+    rows are one record.
+    """
+    timed = records.select("flight_id", "gate", "terminal", flight_wallclock("created_at").alias("at")).where("at IS NOT NULL")
+    places = timed.select("flight_id", "at", F.explode(F.map_from_arrays(
+        F.array(F.lit("gate"), F.lit("terminal")), F.array("gate", "terminal"))).alias("what", "value")).where("value != ''").distinct()
+    in_order = Window.partitionBy("flight_id", "what").orderBy("at", "value")
+    moved = places.withColumn("change", F.coalesce(F.col("value") != F.lag("value").over(in_order), F.lit(False)))
+    order = F.struct("at", "value")
+    columns = []
+    for what in ("gate", "terminal"):
+        is_it = F.col("what") == what
+        value = F.when(is_it, F.col("value"))
+        columns += [F.count_if(is_it & F.col("change")).alias(f"{what}_changes"),
+                    F.min_by(value, F.when(is_it, order)).alias(f"first_{what}"),
+                    F.max_by(value, F.when(is_it, order)).alias(f"last_{what}")]
+    return moved.groupBy("flight_id").agg(*columns).where("gate_changes + terminal_changes > 0")
+
+
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "flight_records")
 
@@ -90,6 +112,10 @@ def run_flight_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.select("flight_id", "created_at", "valid", "reason")
 
 
+def run_flight_gate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gate_changes(_flights(spark, tables_dir).unionByName(read_table(spark, tables_dir, "flight_updates")))
+
+
 def run_flight_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flight_delays(_flights(spark, tables_dir))
 
@@ -143,3 +169,15 @@ FROM t WHERE dep IS NOT NULL GROUP BY 1, 2
 
 FLIGHT_LATEST_STATE_SQL = f"WITH {_LATEST_FLIGHTS} SELECT * FROM latest"
 
+FLIGHT_GATE_CHANGES_SQL = f"""
+WITH r AS (SELECT flight_id, gate, terminal, {_ts('created_at')} AS at FROM (SELECT * FROM flight_records UNION ALL SELECT * FROM flight_updates)),
+v AS (SELECT DISTINCT * FROM (SELECT flight_id, 'g' AS what, gate AS value, at FROM r UNION ALL SELECT flight_id, 't', terminal, at FROM r)
+      WHERE at IS NOT NULL AND value <> ''),
+c AS (SELECT *, coalesce(value <> lag(value) OVER (PARTITION BY flight_id, what ORDER BY at, value), false) AS change FROM v),
+s AS (SELECT flight_id, what, count(*) FILTER (change) AS n, first(value ORDER BY at, value) AS f, last(value ORDER BY at, value) AS l
+      FROM c GROUP BY 1, 2)
+SELECT flight_id, coalesce(g.n, 0) AS gate_changes, g.f AS first_gate, g.l AS last_gate,
+       coalesce(t.n, 0) AS terminal_changes, t.f AS first_terminal, t.l AS last_terminal
+FROM (SELECT * FROM s WHERE what = 'g') g FULL JOIN (SELECT * FROM s WHERE what = 't') t USING (flight_id)
+WHERE coalesce(g.n, 0) + coalesce(t.n, 0) > 0
+"""

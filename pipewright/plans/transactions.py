@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipewright.functions.json import computed_once, is_object, json_text, member, parse_json, to_json_keep_nulls
+from pipewright.functions.times import hours_between
 from pipewright.operators.mutations import keyed_put
 from pipewright.schemas import TXN_FIELDS
 from pipewright.sources.tables import read_table
@@ -185,6 +186,18 @@ def daily_transactions_by_status(store: DataFrame) -> DataFrame:
     )
 
 
+def status_changes(requests: DataFrame) -> DataFrame:
+    """Steps from each accepted write of a transaction to the next, by status before and after."""
+    writes = classify_requests(requests).where("route = 'write' AND status = 200")
+    before = Window.partitionBy("key").orderBy("request_id")
+    steps = writes.select(
+        "key", F.lag("transaction_status").over(before).alias("from_status"), F.col("transaction_status").alias("to_status"),
+        F.lag("request_id").over(before).alias("previous"), hours_between(F.lag("received_at").over(before), "received_at").alias("hours"),
+    ).where("previous IS NOT NULL")
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("steps"), F.count_distinct("key").alias("transactions"), F.avg("hours").alias("avg_hours"))
+
+
 # --- runners over a folder of raw tables -------------------------------------------------
 
 
@@ -232,3 +245,7 @@ def run_job_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = _requests(spark, tables_dir)
     write_parquet(transactions_table(requests).repartition("transaction_id"), new_run_dir(spark, "transactions"))
     return answer_requests(requests)
+
+
+def run_transaction_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return status_changes(read_table(spark, tables_dir, "txn_requests"))

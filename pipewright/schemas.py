@@ -119,6 +119,13 @@ ORDER_LINES = StructType([
 ])
 
 # The lake copy of the orders table: times as whole-second text, counts as bigint.
+LINE_UPDATES = StructType([
+    StructField("update_id", LongType()),
+    StructField("line_id", LongType()),
+    StructField("status", StringType()),
+    StructField("updated_at", TimestampNTZType()),
+])
+
 LANDED_ORDERS = StructType([
     StructField("order_id", LongType()),
     StructField("user_id", LongType()),
@@ -187,6 +194,8 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "forum_posts": FORUM_POSTS,
     "txn_requests": TXN_REQUESTS,
     "flight_records": FLIGHT_RECORDS,
+    "flight_updates": FLIGHT_RECORDS,
+    "line_updates": LINE_UPDATES,
 }
 
 

@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "click_events", "click_deliveries", "purchase_history", "shop_users", "ecom_orders",
     "order_lines", "lake_orders", "order_landings", "extract_state", "forum_posts",
-    "txn_requests", "flight_records",
+    "txn_requests", "flight_records", "flight_updates", "line_updates",
 ]
 
 
