@@ -170,11 +170,11 @@ FROM t WHERE dep IS NOT NULL GROUP BY 1, 2
 FLIGHT_LATEST_STATE_SQL = f"WITH {_LATEST_FLIGHTS} SELECT * FROM latest"
 
 FLIGHT_GATE_CHANGES_SQL = f"""
-WITH r AS (SELECT flight_id, gate, terminal, {_ts('created_at')} AS at FROM (SELECT * FROM flight_records UNION ALL SELECT * FROM flight_updates)),
-v AS (SELECT DISTINCT * FROM (SELECT flight_id, 'g' AS what, gate AS value, at FROM r UNION ALL SELECT flight_id, 't', terminal, at FROM r)
-      WHERE at IS NOT NULL AND value <> ''),
-c AS (SELECT *, coalesce(value <> lag(value) OVER (PARTITION BY flight_id, what ORDER BY at, value), false) AS change FROM v),
-s AS (SELECT flight_id, what, count(*) FILTER (change) AS n, first(value ORDER BY at, value) AS f, last(value ORDER BY at, value) AS l
+WITH r AS (SELECT flight_id, gate, terminal, {_ts('created_at')} AS made FROM (SELECT * FROM flight_records UNION ALL SELECT * FROM flight_updates)),
+v AS (SELECT DISTINCT * FROM (SELECT flight_id, 'g' AS what, gate AS value, made FROM r UNION ALL SELECT flight_id, 't', terminal, made FROM r)
+      WHERE made IS NOT NULL AND value <> ''),
+c AS (SELECT *, coalesce(value <> lag(value) OVER (PARTITION BY flight_id, what ORDER BY made, value), false) AS change FROM v),
+s AS (SELECT flight_id, what, count(*) FILTER (change) AS n, first(value ORDER BY made, value) AS f, last(value ORDER BY made, value) AS l
       FROM c GROUP BY 1, 2)
 SELECT flight_id, coalesce(g.n, 0) AS gate_changes, g.f AS first_gate, g.l AS last_gate,
        coalesce(t.n, 0) AS terminal_changes, t.f AS first_terminal, t.l AS last_terminal
