@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import string
+from pathlib import Path
 
 import pyarrow as pa
 import zstandard
@@ -28,8 +30,22 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver found it.
+
+    That serves local sessions and shared folders; elsewhere the package must
+    be installed on the executors or sent with ``--py-files``.
+    """
+    root = str(Path(__file__).resolve().parents[2])
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*filter(None, known), root])
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole ``documents`` table."""
+    share_package(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
