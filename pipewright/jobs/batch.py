@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from pipewright.functions.times import seconds_wallclock
 from pipewright.plans import flights as FL
@@ -15,15 +17,14 @@ from pipewright.session import new_run_dir
 from pipewright.sources.files import land_json, read_csv_positional, read_landing, write_csv, write_parquet
 from pipewright.sources.tables import read_table
 
-MONTHLY_VIEWS_CSV = StructType.fromJson({
-    "type": "struct",
-    "fields": [
-        {"name": "post_type", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "creation_year", "type": "integer", "nullable": True, "metadata": {}},
-        {"name": "creation_month", "type": "integer", "nullable": True, "metadata": {}},
-        {"name": "monthly_views", "type": "long", "nullable": True, "metadata": {}},
-    ],
-})
+log = logging.getLogger(__name__)
+
+MONTHLY_VIEWS_CSV = StructType([
+    StructField("post_type", StringType()),
+    StructField("creation_year", IntegerType()),
+    StructField("creation_month", IntegerType()),
+    StructField("monthly_views", LongType()),
+])
 
 
 def daily_sales_job(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -69,7 +70,9 @@ def publish_batch(df: DataFrame, key: str, sink: str, name: str) -> tuple[DataFr
     FL.messages(df, key).observe(observed, F.count(F.lit(1)).alias("sent")).write.mode("append").json(sink)
     from pipewright.streaming.jobs import read_messages
 
-    return read_messages(df.sparkSession, sink), int(observed.get["sent"])
+    sent = int(observed.get["sent"])
+    log.info("%s: sent %d messages", name, sent)
+    return read_messages(df.sparkSession, sink), sent
 
 
 # --- runners over a folder of raw tables -------------------------------------------------
@@ -111,11 +114,7 @@ def run_publish_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, flights = publish_batch(
         read_table(spark, tables_dir, "flight_records"), "flight_id", new_run_dir(spark, "flight_stream"), "flights"
     )
-    schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": "stream", "type": "string", "nullable": False, "metadata": {}},
-        {"name": "sent", "type": "long", "nullable": False, "metadata": {}},
-    ]})
-    return spark.createDataFrame([("clicks", clicks), ("flights", flights)], schema)
+    return spark.createDataFrame([("clicks", clicks), ("flights", flights)], "stream string, sent bigint")
 
 
 JOB_POST_EXTRACT_SQL = """
