@@ -15,6 +15,7 @@ from pipewright.plans import sales as S
 from pipewright.schemas import LANDED_POSTS
 from pipewright.session import new_run_dir
 from pipewright.sources.files import land_json, read_csv_positional, read_landing, write_csv, write_parquet
+from pipewright.sources.lake import next_version_path, read_version, write_version
 from pipewright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,17 +31,24 @@ MONTHLY_VIEWS_CSV = StructType([
 def daily_sales_job(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Read the three inputs with declared schemas, write the daily report as Parquet, return it.
 
-    A missing input raises while the plan is built, before anything is written.
+    A missing input raises while the plan is built, before anything is
+    written.  Each run writes a new version below ``out``; a run that fails
+    leaves the earlier report in place.
     """
     result = S.daily_sales(*S._sales_inputs(spark, tables_dir))
-    write_parquet(result, out)
-    return spark.read.parquet(out)
+    write_version(result, out)
+    return read_version(spark, out, result.schema)
 
 
 def post_extract(spark: SparkSession, posts: DataFrame, landing: str) -> DataFrame:
-    """Full extract of the posts table to a JSON landing (replacing the previous one), read back."""
-    land_json(posts, landing)
-    return read_landing(spark, landing, LANDED_POSTS)
+    """Full extract of the posts table to a new version of its JSON landing, read back.
+
+    Readers take the newest complete version, so a failed extract leaves the
+    previous one in use.
+    """
+    version = next_version_path(spark, landing)
+    land_json(posts, version)
+    return read_landing(spark, version, LANDED_POSTS)
 
 
 def post_views_job(spark: SparkSession, posts: DataFrame, root: str) -> dict[str, DataFrame]:

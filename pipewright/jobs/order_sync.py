@@ -31,6 +31,7 @@ from pipewright.plans.order_sync import (
     landed_orders,
     landing_rows,
     merge_landings,
+    order_history,
     replay_stats,
     resolve_bookmark,
     run_conditional_update,
@@ -179,14 +180,24 @@ def run_job_landing_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_version(spark, f"{root}/lake", LAKE_ORDERS)
 
 
+def run_job_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of all order states; rejected rows go to a quarantine folder with their reason."""
+    root = new_run_dir(spark, "order_history")
+    accepted, rejected = landing_rows(read_table(spark, tables_dir, "order_landings"))
+    write_parquet(rejected, f"{root}/quarantine")
+    write_parquet(order_history(read_table(spark, tables_dir, "lake_orders"), accepted), f"{root}/history")
+    return spark.read.parquet(f"{root}/history")
+
+
 def run_landing_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-run replay report; each run's accepted rows are kept as that run's version of the change log."""
     root = new_run_dir(spark, "landing_replay")
     lake = read_table(spark, tables_dir, "lake_orders")
     landings = read_table(spark, tables_dir, "order_landings")
-    accepted, _ = landing_rows(landings)
-    write_parquet(accepted.select("run_id", *ORDER_COLUMNS), f"{root}/changes", partition_by=["run_id"])
-    return replay_stats(lake, landings)
+    accepted = landing_rows(landings)[0].select("run_id", *ORDER_COLUMNS)
+    write_parquet(accepted, f"{root}/changes", partition_by=["run_id"])
+    written = spark.read.schema(accepted.schema).parquet(f"{root}/changes")
+    return replay_stats(lake, landings, written)
 
 
 def run_merge_upsert(spark: SparkSession, tables_dir: str, run_id: int = 15) -> DataFrame:

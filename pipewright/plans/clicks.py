@@ -312,6 +312,13 @@ FROM q JOIN store s ON s.user_id = q.user_id
 WHERE s.total_orders > 2 AND s.total_items_purchased > 2
 """
 
+TIMED_OFFERS_SQL = f"""
+WITH {_STORE}, {_PC}
+SELECT q.user_id, q.product_id, {_CLICK_TS} AS at
+FROM q JOIN store s ON s.user_id = q.user_id
+WHERE s.total_orders > 2 AND s.total_items_purchased > 2
+"""
+
 OFFER_PAIRS_DISTINCT_SQL = f"""
 SELECT user_id, product_id, count(*) AS offers FROM ({DISCOUNT_OFFERS_SQL}) GROUP BY 1, 2
 """

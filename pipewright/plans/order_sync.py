@@ -159,15 +159,14 @@ def merge_landings(lake: DataFrame, landings: DataFrame) -> tuple[DataFrame, Dat
     return table, rejected
 
 
-def replay_stats(lake: DataFrame, landings: DataFrame) -> DataFrame:
-    """What each run did when runs are applied one at a time, computed in one pass.
+def replay_stats(lake: DataFrame, landings: DataFrame, accepted: DataFrame) -> DataFrame:
+    """What each run did when runs are applied one at a time, from the landings and their accepted rows.
 
     A key is inserted by the first run that accepts it unless the lake held it
     already; every other accepted row replaces.  Table size after a run is the
     lake size plus the inserts so far (a running sum over the per-run table,
     one row per run).
     """
-    accepted, rejected = landing_rows(landings)
     first_run = accepted.groupBy("order_id").agg(F.min("run_id").alias("run_id"))
     inserted = first_run.join(lake.select("order_id"), "order_id", "left_anti").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("inserted")
@@ -175,17 +174,13 @@ def replay_stats(lake: DataFrame, landings: DataFrame) -> DataFrame:
     acc = accepted.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("accepted"), F.max("last_updated_ts").alias("bookmark")
     )
-    rej = rejected.groupBy("run_id").agg(F.count(F.lit(1)).alias("rejected"))
-    runs = landings.select("run_id").distinct()
-    stats = (
-        runs.join(acc, "run_id", "left").join(rej, "run_id", "left").join(inserted, "run_id", "left")
-        .select(
-            "run_id",
-            F.coalesce("accepted", F.lit(0)).alias("accepted"),
-            F.coalesce("rejected", F.lit(0)).alias("rejected"),
-            F.coalesce("inserted", F.lit(0)).alias("inserted"),
-            "bookmark",
-        )
+    runs = landings.groupBy("run_id").agg(F.count(F.lit(1)).alias("landed"))
+    stats = runs.join(acc, "run_id", "left").join(inserted, "run_id", "left").select(
+        "run_id",
+        F.coalesce("accepted", F.lit(0)).alias("accepted"),
+        (F.col("landed") - F.coalesce("accepted", F.lit(0))).alias("rejected"),
+        F.coalesce("inserted", F.lit(0)).alias("inserted"),
+        "bookmark",
     )
     lake_rows = lake.select(F.count(F.lit(1))).scalar()
     so_far = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -203,6 +198,23 @@ def table_as_of(lake: DataFrame, accepted: DataFrame, run_id: int) -> DataFrame:
     return merge_runs(lake.select(*ORDER_COLUMNS), upto.select("run_id", *ORDER_COLUMNS), "order_id", "run_id")
 
 
+def order_history(lake: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every state an order has had: the lake row first, then each accepted row that changed it.
+
+    ``valid_from`` is the run that brought a state (null: the lake had it),
+    ``valid_to`` the run that replaced it (null: it still holds).  An order
+    has at most one row per run, which bounds the window.
+    """
+    others = [c for c in ORDER_COLUMNS if c != "order_id"]
+    base = lake.select(F.lit(None).cast("long").alias("run_id"), *ORDER_COLUMNS)
+    by_run = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("run_id"))
+    states = base.unionByName(accepted.select("run_id", *ORDER_COLUMNS)).withColumn("_state", F.struct(*others))
+    changes = states.withColumn("_before", F.lag("_state").over(by_run)).where(~F.col("_state").eqNullSafe(F.col("_before")))
+    return changes.select(
+        "order_id", F.row_number().over(by_run).alias("version"), F.col("run_id").alias("valid_from"),
+        F.lead("run_id").over(by_run).alias("valid_to"), *others)
+
+
 def accept_run(run_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected rows of a single landed run (no run column needed)."""
     accepted, rejected = split_unique_keys(run_rows, "order_id")
@@ -353,6 +365,16 @@ SELECT * FROM lake_orders WHERE order_id NOT IN (SELECT order_id FROM win)
 UNION ALL SELECT * FROM win
 """
 
+JOB_ORDER_HISTORY_SQL = _ACCEPTED_LANDINGS + """,
+states AS (SELECT 0 AS run, NULL::BIGINT AS run_id, * FROM lake_orders
+           UNION ALL SELECT run_id, run_id, order_id, user_id, status, created_at, shipped_at, delivered_at, num_of_item, last_updated_ts FROM acc),
+marked AS (SELECT *, row(user_id, status, created_at, shipped_at, delivered_at, num_of_item, last_updated_ts)::VARCHAR AS state FROM states),
+changes AS (SELECT * FROM marked QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY order_id ORDER BY run))
+SELECT order_id, CAST(row_number() OVER w AS INT) AS version, run_id AS valid_from, lead(run_id) OVER w AS valid_to,
+       user_id, status, created_at, shipped_at, delivered_at, num_of_item, last_updated_ts
+FROM changes WINDOW w AS (PARTITION BY order_id ORDER BY run)
+"""
+
 MERGE_UPSERT_SQL = """
 WITH r AS (SELECT * FROM order_landings WHERE run_id = 15 AND order_id IS NOT NULL),
 acc AS (SELECT order_id, user_id, status, created_at, shipped_at, delivered_at, num_of_item, last_updated_ts

@@ -5,14 +5,24 @@ new version folder ``v000001``, ``v000002``, ... under the table root and
 never touches the version it read.  A version counts only once Spark's
 ``_SUCCESS`` marker is present, so a crashed write is invisible and the next
 attempt simply writes the same version again.
+
+Large tables that take many small upserts are kept in key buckets: a version
+then holds only the buckets it changed, and the table is the newest copy of
+each bucket.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pipewright.operators.mutations import upsert
+
 _PREFIX = "v"
+_BUCKET = "_bucket"
+#: Key buckets of a bucketed table; a table keeps the number it was created with.
+BUCKETS = 64
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,3 +96,46 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
     refuse_self_overwrite(df, target)
     df.write.mode("overwrite").parquet(target)
     return version
+
+
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Where the version after the latest complete one belongs."""
+    return version_path(root, (latest_version(spark, root) or 0) + 1)
+
+
+def _newest_buckets(spark: SparkSession, root: str, before: int | None) -> dict[int, str]:
+    """Folder of the newest copy of each bucket, among versions below ``before``."""
+    found: dict[int, str] = {}
+    for version in reversed(versions(spark, root)):
+        if before is None or version < before:
+            fs, folder = _fs(spark, version_path(root, version))
+            for status in fs.listStatus(folder):
+                name = status.getPath().getName()
+                if name.startswith(f"{_BUCKET}="):
+                    found.setdefault(int(name.partition("=")[2]), status.getPath().toString())
+    return found
+
+
+def read_buckets(
+    spark: SparkSession, root: str, schema: StructType, before: int | None = None, only: list[int] | None = None,
+) -> DataFrame:
+    """A bucketed table (or only some of its buckets), as it stood before a version if one is given."""
+    found = _newest_buckets(spark, root, before)
+    paths = [path for bucket, path in sorted(found.items()) if only is None or bucket in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def upsert_buckets(
+    changes: DataFrame, root: str, schema: StructType, key: str, version: int, buckets: int = BUCKETS,
+) -> None:
+    """Upsert rows, unique on ``key``, into a bucketed table; only buckets that hold such keys are rewritten.
+
+    The result is built from the versions below ``version``, so writing the
+    same version again gives the same table.  ``changes`` is read twice.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    touched = [r[0] for r in changes.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
+    if touched:
+        current = read_buckets(changes.sparkSession, root, schema, before=version, only=touched)
+        merged = upsert(current, changes, key).withColumn(_BUCKET, bucket)
+        merged.hint("rebalance", F.col(_BUCKET)).write.mode("overwrite").partitionBy(_BUCKET).parquet(version_path(root, version))

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pipewright.functions.times import click_time
-from pipewright.operators.mutations import upsert
 from pipewright.plans import clicks as C
 from pipewright.plans import deliveries as D
 from pipewright.plans import flights as FL
-from pipewright.plans.order_sync import merge_landings
+from pipewright.plans.order_sync import accept_run
 from pipewright.schemas import (
     CLICK_COLUMNS,
     FLIGHT_COLUMNS,
@@ -28,7 +27,7 @@ from pipewright.schemas import (
 )
 from pipewright.session import new_run_dir
 from pipewright.sources.catalog import declare_table
-from pipewright.sources.lake import latest_version, path_exists, read_version, write_version
+from pipewright.sources.lake import latest_version, path_exists, read_buckets, upsert_buckets
 from pipewright.sources.tables import read_table, stream_table
 from pipewright.streaming.runner import epoch_path, run_available
 
@@ -81,9 +80,9 @@ def flight_latest_state(spark: SparkSession, flights: DataFrame, root: str) -> D
     """Keep each flight's latest record as rows arrive; the table is updated by key per micro-batch.
 
     The streaming aggregation keeps the best record per flight in the state
-    store; each micro-batch's changed flights are upserted into a new table
-    version numbered by the micro-batch, so a replay rewrites the same
-    version from the same predecessor.
+    store; each micro-batch's changed flights are upserted into the key
+    buckets they belong to, as the version numbered by the micro-batch, so a
+    replay rewrites the same version from the same predecessors.
     """
     latest = flights.groupBy("flight_id").agg(
         F.max_by(F.struct(*FLIGHT_COLUMNS), FL.recency()).alias("r")
@@ -91,22 +90,14 @@ def flight_latest_state(spark: SparkSession, flights: DataFrame, root: str) -> D
     table = f"{root}/flights_current"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        previous = [v for v in _versions_before(spark, table, epoch + 1)]
-        if previous:
-            current = read_version(spark, table, FLIGHT_RECORDS, previous[-1])
-            merged = upsert(current, batch, "flight_id")
-        else:
-            merged = batch
-        write_version(merged, table, version=epoch + 1)
+        batch.persist()
+        try:
+            upsert_buckets(batch, table, FLIGHT_RECORDS, "flight_id", version=epoch + 1)
+        finally:
+            batch.unpersist()
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(write), f"{root}/_checkpoints/latest")
-    return read_version(spark, table, FLIGHT_RECORDS)
-
-
-def _versions_before(spark: SparkSession, root: str, version: int) -> list[int]:
-    from pipewright.sources.lake import versions
-
-    return [v for v in versions(spark, root) if v < version]
+    return read_buckets(spark, table, FLIGHT_RECORDS)
 
 
 # --- delivery batches ----------------------------------------------------------------------
@@ -261,28 +252,25 @@ def merge_landing_stream(spark: SparkSession, manifests: str, lake: DataFrame, r
     file per run, and reads the whole run folder that each names.  However
     many files a run has, it is merged in one piece.
 
-    The table version written by micro-batch ``n`` is built from version
-    ``n`` (the base lake is version 0's content) and replaces version
-    ``n + 1`` if it exists, so a replayed micro-batch rewrites the same
-    result.  Rejected rows go to a quarantine folder per micro-batch.
+    The lake table is kept in key buckets, with the base lake as version 0.
+    Micro-batch ``n`` writes the buckets its run touches as version ``n + 1``,
+    built from the versions before, so a replayed micro-batch rewrites the
+    same result.  Rejected rows go to a quarantine folder per micro-batch.
     """
     table = f"{root}/lake"
     quarantine = f"{root}/quarantine"
+    if latest_version(spark, table) is None:
+        upsert_buckets(lake.select(*ORDER_COLUMNS), table, LAKE_ORDERS, "order_id", version=0)
     runs = spark.readStream.schema(RUN_MANIFEST).option("maxFilesPerTrigger", "1").json(manifests)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        previous = _versions_before(spark, table, epoch + 1)
-        current = read_version(spark, table, LAKE_ORDERS, previous[-1]) if previous else lake.select(*ORDER_COLUMNS)
         run_dirs = [r.run_dir for r in batch.collect()]  # one small row per run
-        landed = spark.read.schema(LANDED_ORDERS).json(run_dirs).withColumn("run_id", F.lit(epoch).cast("long"))
-        merged, rejected = merge_landings(current, landed)
+        accepted, rejected = accept_run(spark.read.schema(LANDED_ORDERS).json(run_dirs))
         rejected.write.mode("overwrite").parquet(epoch_path(quarantine, epoch))
-        write_version(merged, table, version=epoch + 1)
+        upsert_buckets(accepted, table, LAKE_ORDERS, "order_id", version=epoch + 1)
 
     run_available(runs.writeStream.foreachBatch(write), f"{root}/_checkpoints/merge")
-    if latest_version(spark, table) is None:
-        return lake.select(*ORDER_COLUMNS)
-    return read_version(spark, table, LAKE_ORDERS)
+    return read_buckets(spark, table, LAKE_ORDERS)
 
 
 # --- runners over a folder of raw tables -------------------------------------------------

@@ -118,7 +118,7 @@ def test_runs_apply_in_order(spark):
         "shipped_at string, delivered_at string, num_of_item bigint, last_updated_ts string")
     table, _ = O.merge_landings(lake_rows, runs)
     assert {r.order_id: r.status for r in table.collect()} == {1: "second", 5: "only"}
-    stats = {r.run_id: (r.inserted, r.replaced, r.table_rows) for r in O.replay_stats(lake_rows, runs).collect()}
+    stats = {r.run_id: (r.inserted, r.replaced, r.table_rows) for r in O.replay_stats(lake_rows, runs, O.landing_rows(runs)[0]).collect()}
     assert stats == {1: (1, 1, 2), 2: (0, 1, 2)}
 
 
