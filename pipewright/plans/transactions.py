@@ -186,14 +186,14 @@ def daily_transactions_by_status(store: DataFrame) -> DataFrame:
     )
 
 
-def status_changes(requests: DataFrame) -> DataFrame:
+def status_changes(requests: DataFrame, block: int = 1 << 20) -> DataFrame:
     """Steps from each accepted write of a transaction to the next, by status before and after."""
-    writes = classify_requests(requests).where("route = 'write' AND status = 200")
-    before = Window.partitionBy("key").orderBy("request_id")
-    steps = writes.select(
-        "key", F.lag("transaction_status").over(before).alias("from_status"), F.col("transaction_status").alias("to_status"),
-        F.lag("request_id").over(before).alias("previous"), hours_between(F.lag("received_at").over(before), "received_at").alias("hours"),
-    ).where("previous IS NOT NULL")
+    writes = classify_requests(requests).where("route = 'write' AND status = 200").select(
+        "key", "request_id", F.lit("read").alias("route"), "transaction_status", "received_at",  # each write looks up the one before it
+        F.struct("transaction_status", "received_at").alias("_item"))
+    steps = stored_as_of(writes, block).where("_stored IS NOT NULL").select(
+        "key", F.col("_stored.transaction_status").alias("from_status"), F.col("transaction_status").alias("to_status"),
+        hours_between("_stored.received_at", "received_at").alias("hours"))
     return steps.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("steps"), F.count_distinct("key").alias("transactions"), F.avg("hours").alias("avg_hours"))
 

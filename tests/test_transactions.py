@@ -1,11 +1,12 @@
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from pipewright.plans import transactions as T
 from pipewright.sources.tables import read_table
-from service_models import run_transactions
+from service_models import run_transactions, unwrap
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,31 @@ def test_as_of_reads_across_request_blocks(requests, model):
     expected, _ = model
     got = {r.request_id: r.status_code for r in T.answer_requests(requests, block=7).collect()}
     assert got == {k: v[0] for k, v in expected.items()}
+
+
+def test_lookups_and_daily_counts_follow_the_store(spark, tables_dir, requests, model):
+    _, store = model
+    wanted = {}
+    for r in requests.where("route = 'read'").collect():
+        try:
+            payload = json.loads(unwrap(r.payload)[0])
+        except ValueError:
+            continue
+        if isinstance(payload, dict) and "transaction_id" in payload:
+            key = payload["transaction_id"]
+            key = key if key is None or isinstance(key, str) else json.dumps(key)
+            item = store.get(key, {})
+            wanted[r.request_id] = (key, key in store, item.get("transaction_status"), item.get("num_items"))
+    assert {r.request_id: tuple(r)[1:] for r in T.run_keyed_lookup(spark, tables_dir).collect()} == wanted
+
+    days = Counter((i["creation_date"], i["transaction_status"]) for i in store.values())
+    items = Counter()
+    for i in store.values():
+        items[i["creation_date"], i["transaction_status"]] += i["num_items"]
+    got = {(r.creation_date, r.transaction_status): (r.transactions, r["items"]) for r in T.run_daily_transactions_by_status(spark, tables_dir).collect()}
+    assert got == {k: (n, items[k]) for k, n in days.items()}
+
+
+def test_status_changes_across_request_blocks(requests):
+    whole, blocks = ({tuple(r)[:3] for r in T.status_changes(requests, block).collect()} for block in (1 << 20, 7))
+    assert whole and whole == blocks
