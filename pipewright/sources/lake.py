@@ -22,7 +22,7 @@ from pipewright.operators.mutations import upsert
 _PREFIX = "v"
 _BUCKET = "_bucket"
 #: Key buckets of a bucketed table; a table keeps the number it was created with.
-BUCKETS = 64
+BUCKETS = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -103,10 +103,12 @@ def next_version_path(spark: SparkSession, root: str) -> str:
     return version_path(root, (latest_version(spark, root) or 0) + 1)
 
 
-def _newest_buckets(spark: SparkSession, root: str, before: int | None) -> dict[int, str]:
-    """Folder of the newest copy of each bucket, among versions below ``before``."""
+def _newest_buckets(spark: SparkSession, root: str, before: int | None, wanted: set[int]) -> dict[int, str]:
+    """Folder of the newest copy of each wanted bucket, among versions below ``before``."""
     found: dict[int, str] = {}
     for version in reversed(versions(spark, root)):
+        if wanted <= found.keys():
+            break
         if before is None or version < before:
             fs, folder = _fs(spark, version_path(root, version))
             for status in fs.listStatus(folder):
@@ -118,10 +120,12 @@ def _newest_buckets(spark: SparkSession, root: str, before: int | None) -> dict[
 
 def read_buckets(
     spark: SparkSession, root: str, schema: StructType, before: int | None = None, only: list[int] | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """A bucketed table (or only some of its buckets), as it stood before a version if one is given."""
-    found = _newest_buckets(spark, root, before)
-    paths = [path for bucket, path in sorted(found.items()) if only is None or bucket in only]
+    wanted = set(range(buckets) if only is None else only)
+    found = _newest_buckets(spark, root, before, wanted)
+    paths = [path for bucket, path in sorted(found.items()) if bucket in wanted]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 

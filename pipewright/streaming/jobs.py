@@ -267,7 +267,11 @@ def merge_landing_stream(spark: SparkSession, manifests: str, lake: DataFrame, r
         run_dirs = [r.run_dir for r in batch.collect()]  # one small row per run
         accepted, rejected = accept_run(spark.read.schema(LANDED_ORDERS).json(run_dirs))
         rejected.write.mode("overwrite").parquet(epoch_path(quarantine, epoch))
-        upsert_buckets(accepted, table, LAKE_ORDERS, "order_id", version=epoch + 1)
+        accepted.persist()
+        try:
+            upsert_buckets(accepted, table, LAKE_ORDERS, "order_id", version=epoch + 1)
+        finally:
+            accepted.unpersist()
 
     run_available(runs.writeStream.foreachBatch(write), f"{root}/_checkpoints/merge")
     return read_buckets(spark, table, LAKE_ORDERS)

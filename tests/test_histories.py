@@ -51,9 +51,9 @@ def test_an_upsert_leaves_other_buckets_alone(spark, tables_dir, tmp_path):
     for _ in range(2):  # writing the version again changes nothing
         lake.upsert_buckets(change, table, LAKE_ORDERS, "order_id", version=2, buckets=8)
         assert len([d for d in os.listdir(f"{table}/v000002") if d.startswith("_bucket=")]) == 1
-        now = lake.read_buckets(spark, table, LAKE_ORDERS)
+        now = lake.read_buckets(spark, table, LAKE_ORDERS, buckets=8)
         assert now.count() == orders.count() and now.where("status = 'Returned' AND created_at IS NULL").count() == 1
-    before = lake.read_buckets(spark, table, LAKE_ORDERS, before=2)
+    before = lake.read_buckets(spark, table, LAKE_ORDERS, before=2, buckets=8)
     assert Counter(spark_rows(before)) == Counter(spark_rows(orders))
 
 
