@@ -73,7 +73,7 @@ def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
-        F.sha2(secrets.listed("base"), 256).alias("base_sha256"), secrets.listed("spans").alias("spans"),
+        F.sha2(secrets.listed("base"), 256).alias("base_sha256"), secrets.judged_spans("spans").alias("spans"),
         F.col("live").alias("n_live"),
     )
 
