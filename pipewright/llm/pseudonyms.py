@@ -17,7 +17,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
-    "date": r"(?<![\d-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d[./][01]\d[./](?:19|20)\d\d)(?!\d|-\d)",
+    "date": r"(?<![\d-])(?:(?:19|20)\d\d[./-][01]?\d[./-][0-3]?\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d)(?!\d|-\d)",
     "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!\d|-\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
              r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
@@ -28,6 +28,7 @@ _ROUNDS = 8
 _FIRST_DAY = "1900-01-01"
 _DAYS = 73_049  # 1900 to 2099
 _SIDE = 271  # the smallest square that holds them has 271 * 271 places
+_MOST_STEPS = 60  # two in five dates cannot be read day first only; so many in a row do not occur
 
 
 def _permuted(a: Column, b: Column, size_a: Column, size_b: Column, key: str, kind: str) -> Column:
@@ -80,20 +81,42 @@ def _let(value: Column, use) -> Column:
 
 
 def _date(match: Column, key: str) -> Column:
-    iso = match.substr(5, 1) == "-"
-    separator = match.substr(3, 1)
-    year_first = F.when(iso, match).otherwise(F.concat_ws("-", match.substr(7, 4), match.substr(4, 2), match.substr(1, 2)))
-    number = F.datediff(F.try_to_date(year_first, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date"))
+    """Another date in the same notation: order, separators and, if a part has one digit, no leading zeros.
 
-    def walk(s: Column, i: Column) -> Column:  # leave the few places beyond the last day by going on
-        side = F.lit(_SIDE).cast("long")
-        return F.when((i > 0) & (s < _DAYS), s).otherwise(_let(
-            _permuted(F.floor(s / _SIDE).cast("long"), s % _SIDE, side, side, key, "date"), lambda p: p["a"] * _SIDE + p["b"]))
-
-    moved = F.aggregate(F.array(*map(F.lit, range(12))), number.cast("long"), walk)
-    text = _let(F.date_add(F.lit(_FIRST_DAY).cast("date"), moved.cast("int")).cast("string"), lambda d: F.when(iso, d).otherwise(
-        F.concat(d.substr(9, 2), separator, d.substr(6, 2), separator, d.substr(1, 4))))
-    return F.when(number.isNotNull(), text)
+    Day and month are read in this order if that gives a date, else as month
+    and day.  The latter stay among dates that can only be read so, which
+    keeps the pseudonyms of both apart.
+    """
+    parts = F.split(match, "[./-]")
+    part = lambda i: F.lpad(F.get(parts, F.lit(i)), 2, "0")
+    days = lambda *ymd: F.datediff(F.try_to_date(F.concat_ws("-", *ymd), "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date"))
+    year_first = match.rlike("^[0-9]{4}")
+    year = F.get(parts, F.lit(2))
+    day_first = days(year, part(1), part(0))
+    read = F.when(year_first, F.struct(days(F.get(parts, F.lit(0)), part(1), part(2)).alias("number"), F.lit(False).alias("month_first"))).otherwise(
+        F.struct(F.coalesce(day_first, days(year, part(0), part(1))).alias("number"), day_first.isNull().alias("month_first")))
+    date = lambda number: F.date_add(F.lit(_FIRST_DAY).cast("date"), number.cast("int"))
+
+    def moved(r: Column) -> Column:
+        def walk(s: Column, i: Column) -> Column:  # go on from places beyond the last day or in the other notation
+            side = F.lit(_SIDE).cast("long")
+            fits = (s < _DAYS) & (~r["month_first"] | (F.day(date(F.least(s, F.lit(_DAYS - 1)))) > 12))
+            return F.when((i > 0) & fits, s).otherwise(_let(
+                _permuted(F.floor(s / _SIDE).cast("long"), s % _SIDE, side, side, key, "date"), lambda p: p["a"] * _SIDE + p["b"]))
+
+        return F.struct(F.aggregate(F.sequence(F.lit(0), F.lit(_MOST_STEPS)), r["number"].cast("long"), walk).alias("number"), r["month_first"].alias("month_first"))
+
+    def written(m: Column) -> Column:
+        short = F.length(match) < 10
+        two = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+        new = date(m["number"])
+        y, month, day = F.year(new).cast("string"), two(F.month(new)), two(F.day(new))
+        at = F.length(F.get(parts, F.lit(0))) + 1
+        first, second = match.substr(at, F.lit(1)), match.substr(at + F.length(F.get(parts, F.lit(1))) + 1, F.lit(1))
+        return F.when(year_first, F.concat(y, first, month, second, day)).when(
+            m["month_first"], F.concat(month, first, day, second, y)).otherwise(F.concat(day, first, month, second, y))
+
+    return _let(read, lambda r: F.when(r["number"].isNotNull(), _let(moved(r), written)))
 
 
 def _ip(match: Column, key: str) -> Column:
@@ -139,8 +162,8 @@ def pseudonym(match: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace every valid e-mail address, IP address, date, social security, phone and card number.
 
-    Cards must pass their checksum and dates exist (1900 to 2099); other
-    digits stay as they are.  Card pseudonyms pass the checksum too, phone
+    Cards must pass their checksum and dates exist (1900 to 2099, year, day
+    or month first); other digits stay as they are.  Card pseudonyms pass the checksum too, phone
     numbers keep their country code and punctuation.  Returns one row per
     input row: ``doc_id, text, n_replaced``.  Null stays null, repeated rows
     get equal results, further columns are dropped.
