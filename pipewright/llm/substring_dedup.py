@@ -1,18 +1,17 @@
 """Remove byte strings that repeat anywhere in the corpus.
 
-A suffix array ordered only through ``SPAN`` bytes puts equal strings of that
-length side by side.  Ordering by most significant digits needs no more than
-the groups that stay undecided, so suffixes are sorted in three digits of
-growing length, and each pass drops what is already unique or already known
-to repeat:
+Only equality of strings of ``SPAN`` bytes matters, not their order, so
+suffixes are grouped by hashes instead of sorted by their leading bytes.  Three
+digits of growing length group them, and each pass drops what is already
+unique or already known to repeat:
 
-1. the smallest ``ANCHOR``-byte string inside the first ``SPAN`` bytes.
+1. the ``ANCHOR``-byte string of smallest hash inside the first ``SPAN`` bytes.
    Neighbouring suffixes nearly always share it, so one row stands for a run
    of some sixty suffixes;
 2. the whole stretch of text that such a run covers;
 3. the first ``SPAN`` bytes of each single suffix, only where a digit group
    holds different stretches, that is around the ends of repeated passages.
-   A group of few stretches is sorted inside one task; the suffixes of a
+   A group of few stretches is handled inside one task; the suffixes of a
    crowded group are spread over all tasks.
 
 Equal groups after the last pass are exactly the repeated strings.
