@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewright.llm import (
-    bpe, decontaminate, exact_dedup, line_dedup, pseudonyms, quality, secrets, simhash, substring_dedup, toxicity,
+    bpe, decontaminate, exact_dedup, line_dedup, pseudonyms, quality, secrets, simhash, source_audit,
+    substring_dedup, token_alignment, token_counts, toxicity,
 )
 from pipewright.llm.common import documents, labels
 
@@ -91,3 +92,20 @@ def run_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     return line_dedup.deduplicate_lines(documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def run_source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words typical of each."""
+    return source_audit.compare_sources(documents(spark, tables_dir))
+
+
+def run_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 1,024."""
+    counted = token_counts.count_tokens(documents(spark, tables_dir), token_counts.read_vocabulary_file())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def run_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual that is in the corpus."""
+    return token_alignment.score_alignments(
+        documents(spark, tables_dir), token_counts.read_vocabulary_file(), token_alignment.read_piece_model())
