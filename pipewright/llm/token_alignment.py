@@ -13,6 +13,7 @@ gets the counts of the pairs it holds.
 from __future__ import annotations
 
 import functools
+import hashlib
 import json
 import os
 import re
@@ -34,7 +35,7 @@ from pipewright.llm.token_counts import byte_characters, read_vocabulary_file
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 #: Pairs that hold at least this share of all links are looked up by broadcast; there are at most as many as its inverse.
 COMMON_SHARE = 1e-5
-_REMEMBERED = 700_000
+_REMEMBERED = 550_000
 _SECOND = 1 << 31
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>").fullmatch
 _NAMES = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
@@ -151,10 +152,11 @@ def read_piece_model(tokenizer_dir: str | None = None) -> bytes:
         return f.read()
 
 
-def align_documents(docs: DataFrame, vocabulary: str, piece_model: bytes) -> DataFrame:
+def align_documents(docs: DataFrame, vocabulary: str, piece_model: bytes, digests: bool = False) -> DataFrame:
     """``doc_id, n_a, n_b, n_groups, n_links, groups, pairs, times`` of every whole text, one row per input row.
 
-    ``groups`` lists the token ids between shared ends as ``a1,a2|b1;a3|b2,b3``.
+    ``groups`` lists the token ids between shared ends as ``a1,a2|b1;a3|b2,b3``;
+    with ``digests`` it holds the SHA-256 of that list, which takes much less room.
     ``pairs`` are the linked ids (the first times 2^32, plus the second), and
     ``times`` how many links of the text join them.  Null and empty texts, and
     texts that sentencepiece alters, have no tokens.  Other columns are dropped.
@@ -163,7 +165,9 @@ def align_documents(docs: DataFrame, vocabulary: str, piece_model: bytes) -> Dat
 
     @F.arrow_udf("n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, pairs array<bigint>, times array<int>")
     def align(texts: pa.Array) -> pa.Array:
-        rows = map(_aligner(*shared.value).align, texts.to_pylist())
+        rows = (_aligner(*shared.value).align(text.as_py()) for text in texts)
+        if digests:
+            rows = ((*ns, groups and hashlib.sha256(groups.encode()).hexdigest(), pairs, times) for *ns, groups, pairs, times in rows)
         return pa.StructArray.from_arrays([*map(pa.array, [*zip(*rows)] or [[]] * len(_TYPES), _TYPES)], _NAMES)
 
     return docs.select("doc_id", align(F.coalesce("text", F.lit(""))).alias("r")).select("doc_id", "r.*")
@@ -183,10 +187,9 @@ def score_alignments(docs: DataFrame, vocabulary: str, piece_model: bytes) -> Da
     token, and ``count_sum``, the corpus counts of all links added up.
     ``groups`` is replaced by its digest ``groups_sha256``, empty without tokens.
     """
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = staged(align_documents(docs, vocabulary, piece_model).select(
+    aligned = staged(align_documents(docs, vocabulary, piece_model, digests=True).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "n_links",
-        digest.alias("groups_sha256"), "pairs", "times"), "aligned")
+        F.col("groups").alias("groups_sha256"), "pairs", "times"), "aligned")
     counts = staged(count_pairs(aligned), "pair-counts")
     links = counts.agg(F.sum("n")).first()[0] or 0
     common = F.broadcast(counts.where(F.col("n") >= COMMON_SHARE * links))
