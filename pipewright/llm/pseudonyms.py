@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What is looked for, in order of preference at one place.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}",
+    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,24}",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
     "date": r"(?<![\d-])(?:(?:19|20)\d\d[./-][01]?\d[./-][0-3]?\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d)(?!\d|-\d)",
     "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!\d|-\d)",
@@ -23,11 +23,14 @@ PATTERNS = {
              r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "card": r"(?<![\w.])(?:\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{4} \d{4} \d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\w)",
 }
+#: Country codes have one, two or three digits; these are all of one and two.
+_COUNTRY = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 _ROUNDS = 8
 _FIRST_DAY = "1900-01-01"
 _DAYS = 73_049  # 1900 to 2099
 _SIDE = 271  # the smallest square that holds them has 271 * 271 places
+_MOST_SOCIAL_STEPS = 20  # one in nine permuted numbers is not valid
 _MOST_STEPS = 60  # two in five dates cannot be read day first only; so many in a row do not occur
 
 
@@ -143,17 +146,23 @@ def pseudonym(match: Column, key: str) -> Column:
             match, F.concat(b, F.pmod(-luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))))
 
     def phone(d: Column) -> Column:
-        own = F.least(F.length(d), F.lit(10))  # a country code before the last ten digits stays
-        code = F.length(d) - own
-        return F.when(F.length(d).between(8, 15), _let(_permuted_digits(d.substr(code + 1, own), key, "phone"), lambda n: _refilled(
+        national = F.greatest(F.length(d) - 10, F.lit(0))  # without a plus sign, the last ten digits are the number
+        code = F.when(match.startswith("+"), F.length(F.regexp_extract(F.regexp_replace(match, "[ .()-]", ""), _COUNTRY, 1))).otherwise(national)
+        return F.when(F.length(d).between(8, 15), _let(_permuted_digits(d.substr(code + 1, F.length(d)), key, "phone"), lambda n: _refilled(
             match, F.concat(d.substr(F.lit(1), code), n))))
 
+    def social(d: Column) -> Column:
+        def walk(s: Column, i: Column) -> Column:  # go on from numbers that are never issued
+            return F.when((i > 0) & s.rlike("^(?!000|666|9)...(?!00)..(?!0000)"), s).otherwise(_permuted_digits(s, key, "social"))
+
+        return _let(F.aggregate(F.sequence(F.lit(0), F.lit(_MOST_SOCIAL_STEPS)), d, walk), lambda n: _refilled(match, n))
+
     is_a = {kind: match.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
     return (
         F.when(is_a["email"], _email(match, key))
         .when(is_a["ip"], _ip(match, key))
         .when(is_a["date"], _date(match, key))
-        .when(is_a["social"], _let(_permuted_digits(digits, key, "social"), lambda n: _refilled(match, n)))
+        .when(is_a["social"], _let(digits, social))
         .when(is_a["card"], _let(digits, card))
         .when(is_a["phone"], _let(digits, phone))
     )

@@ -7,6 +7,8 @@ them small; the operators themselves return the texts, spans and ids.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,18 +76,19 @@ def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
-        F.sha2(secrets.listed("base"), 256).alias("base_sha256"), secrets.judged_spans("spans").alias("spans"),
-        F.col("live").alias("n_live"),
+        F.sha2(secrets.listed("base"), 256).alias("base_sha256"), secrets.listed("spans").alias("spans"),
+        F.col("live").alias("n_live"), secrets.judged_spans("spans").alias("verdicts"),
     )
 
 
 def run_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with personal numbers, dates and addresses under pseudonyms.
 
-    The session setting ``spark.pipewright.pseudonymKey`` holds the secret key;
-    the built-in value only serves trials.
+    The session setting ``spark.pipewright.pseudonymKey`` holds the secret key.
+    Without it each run draws its own, so pseudonyms of different runs cannot be
+    linked.
     """
-    key = spark.conf.get("spark.pipewright.pseudonymKey", "trial key")
+    key = spark.conf.get("spark.pipewright.pseudonymKey", None) or os.urandom(32).hex()
     return pseudonyms.pseudonymise(documents(spark, tables_dir), key)
 
 
