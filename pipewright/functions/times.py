@@ -83,9 +83,14 @@ def wallclock_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def utc_instant(c: Column | str) -> Column:
+    """A wall-clock time read in UTC as the ``timestamp`` instant, whatever the session zone."""
+    return F.concat(_col(c).cast("string"), F.lit("Z")).try_cast("timestamp")
+
+
 def _utc_micros(c: Column | str) -> Column:
     """Microseconds since the epoch of a wall-clock time read as UTC, whatever the session zone."""
-    return F.unix_micros(F.concat(_col(c).cast("string"), F.lit("Z")).try_cast("timestamp"))
+    return F.unix_micros(utc_instant(c))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

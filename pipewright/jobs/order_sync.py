@@ -7,14 +7,14 @@ one succeeded:
 2. extract rows at or after it, with the filter pushed into the source read;
 3. land the batch as JSON in its own run folder (skipped when empty);
 4. create the lake table from the batch, or upsert the batch into it, as a
-   new table version;
+   new version of only those key buckets that the batch touches;
 5. advance the bookmark to the maximum found in the *landed* rows.
 
 The bookmark moves last, so a crash anywhere is safe: the rerun reads the old
 bookmark, lands the same rows again, and the merge replaces rows whole.
 Where extract and merge are separate jobs, the landing folder is the hand-over:
 the extract advances the bookmark once its run is landed, and
-``merge_landed_runs`` merges every run found there.
+``merge_landed_runs`` merges every run that it has not merged before, all in one pass.
 """
 
 from __future__ import annotations
@@ -36,27 +36,30 @@ from pipewright.plans.order_sync import (
     resolve_bookmark,
     run_conditional_update,
 )
-from pipewright.operators.mutations import upsert
+from pipewright.operators.mutations import latest_per_key, split_unique_keys, upsert
 from pipewright.schemas import EXTRACT_STATE, LAKE_ORDERS, LANDED_ORDERS, ORDER_COLUMNS
 from pipewright.session import new_run_dir
 from pipewright.sources.files import land_json, read_landing, write_parquet
-from pipewright.sources.lake import landed_runs, latest_version, read_version, write_version
+from pipewright.sources.lake import landed_runs, latest_version, read_buckets, read_version, upsert_buckets, write_version
 from pipewright.sources.tables import read_table
 
+MERGED_RUNS = "run_dir string"
+
 
 @dataclass
 class SyncFolders:
-    """Where one order sync keeps its state: bookmark versions, landings and lake versions."""
+    """Where one order sync keeps its state: bookmark versions, landings, merged runs and the lake's key buckets."""
 
     state: str
     landing: str
     lake: str
     quarantine: str
+    merged: str
 
 
 def folders_under(root: str) -> SyncFolders:
     root = root.rstrip("/")
-    return SyncFolders(f"{root}/state", f"{root}/landing", f"{root}/lake", f"{root}/quarantine")
+    return SyncFolders(f"{root}/state", f"{root}/landing", f"{root}/lake", f"{root}/quarantine", f"{root}/merged")
 
 
 def land_orders(
@@ -93,26 +96,41 @@ def extract_orders(
     return landed
 
 
+def read_lake(spark: SparkSession, folders: SyncFolders) -> DataFrame:
+    """The lake table as it stands."""
+    return read_buckets(spark, folders.lake, LAKE_ORDERS)
+
+
 def merge_landed_runs(spark: SparkSession, folders: SyncFolders) -> DataFrame:
-    """Merge every complete run in the landing folder into the lake table, oldest run first.
+    """Merge all complete runs that were not merged before into the lake table, in one pass.
 
     Run folders are named by their start time, so their names give the order.
-    Merging replaces rows whole, so merging the same runs again changes nothing.
+    Of an order in several runs the newest row stays.  The merged runs are
+    noted last: after a crash in between they are merged again, which changes
+    nothing.
     """
-    for run_dir in landed_runs(spark, folders.landing):
-        create_or_upsert(spark, read_landing(spark, run_dir, LANDED_ORDERS), folders)
-    return read_version(spark, folders.lake, LAKE_ORDERS)
+    known = read_version(spark, folders.merged, MERGED_RUNS) if latest_version(spark, folders.merged) else spark.createDataFrame([], MERGED_RUNS)
+    found = spark.createDataFrame([(path,) for path in landed_runs(spark, folders.landing)], MERGED_RUNS)
+    new = [r.run_dir for r in found.join(known, "run_dir", "left_anti").collect()]  # one short row per new run
+    if new:
+        run = F.regexp_extract("_metadata.file_path", "/run=([^/]+)/", 1)
+        rows = read_landing(spark, new, LANDED_ORDERS).select(run.alias("run"), *ORDER_COLUMNS)
+        accepted, rejected = split_unique_keys(rows, "order_id", group="run")
+        _upsert(spark, latest_per_key(accepted, "order_id", "run").drop("run"), rejected, folders)
+        write_version(found, folders.merged)
+    return read_lake(spark, folders)
+
+
+def _upsert(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, folders: SyncFolders) -> None:
+    version = (latest_version(spark, folders.lake) or 0) + 1
+    if not rejected.isEmpty():
+        write_parquet(rejected, f"{folders.quarantine}/{version - 1:06d}")
+    upsert_buckets(accepted, folders.lake, LAKE_ORDERS, "order_id", version)
 
 
-def create_or_upsert(spark: SparkSession, batch: DataFrame, folders: SyncFolders) -> int:
-    """Step 4: the first run creates the lake table, later runs upsert into a new version."""
-    accepted, rejected = accept_run(batch.select(*ORDER_COLUMNS))
-    if not rejected.isEmpty():
-        write_parquet(rejected, f"{folders.quarantine}/{latest_version(spark, folders.lake) or 0:06d}")
-    if latest_version(spark, folders.lake) is None:
-        return write_version(accepted, folders.lake)
-    current = read_version(spark, folders.lake, LAKE_ORDERS)
-    return write_version(upsert(current, accepted, "order_id"), folders.lake)
+def create_or_upsert(spark: SparkSession, batch: DataFrame, folders: SyncFolders) -> None:
+    """Step 4: the first run creates the lake table, later runs rewrite the buckets of the orders they hold."""
+    _upsert(spark, *accept_run(batch.select(*ORDER_COLUMNS)), folders)
 
 
 def order_sync(spark: SparkSession, source: DataFrame, folders: SyncFolders, run_ts: str) -> DataFrame:
@@ -121,7 +139,12 @@ def order_sync(spark: SparkSession, source: DataFrame, folders: SyncFolders, run
     if landed is not None:
         create_or_upsert(spark, landed, folders)
         advance_bookmark(spark, landed, folders, run_ts)
-    return read_version(spark, folders.lake, LAKE_ORDERS)
+    return read_lake(spark, folders)
+
+
+def seed_lake(lake: DataFrame, folders: SyncFolders) -> None:
+    """Start from an existing copy of the orders."""
+    upsert_buckets(lake, folders.lake, LAKE_ORDERS, "order_id", version=1)
 
 
 def seed(spark: SparkSession, df: DataFrame, root: str) -> None:
@@ -147,7 +170,7 @@ def run_job_landed_runs_merge(spark: SparkSession, tables_dir: str) -> DataFrame
     """Extract orders twice, with shipped orders completed in between, then merge what both runs landed."""
     folders = folders_under(new_run_dir(spark, "landed_runs_merge"))
     seed(spark, read_table(spark, tables_dir, "extract_state"), folders.state)
-    seed(spark, read_table(spark, tables_dir, "lake_orders"), folders.lake)
+    seed_lake(read_table(spark, tables_dir, "lake_orders"), folders)
     extract_orders(spark, read_table(spark, tables_dir, "ecom_orders"), folders, RUN_TS)
     extract_orders(spark, run_conditional_update(spark, tables_dir), folders, "2024-06-30 14:00:00")
     return merge_landed_runs(spark, folders)
@@ -156,7 +179,7 @@ def run_job_landed_runs_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_job_order_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     folders = folders_under(new_run_dir(spark, "order_sync"))
     seed(spark, read_table(spark, tables_dir, "extract_state"), folders.state)
-    seed(spark, read_table(spark, tables_dir, "lake_orders"), folders.lake)
+    seed_lake(read_table(spark, tables_dir, "lake_orders"), folders)
     return order_sync(spark, read_table(spark, tables_dir, "ecom_orders"), folders, RUN_TS)
 
 
@@ -215,7 +238,7 @@ def run_merge_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     landings = read_table(spark, tables_dir, "order_landings")
     for run_id in (1, 2):
         create_or_upsert(spark, landings.where(F.col("run_id") == run_id), folders)
-    return read_version(spark, folders.lake, LAKE_ORDERS)
+    return read_lake(spark, folders)
 
 
 def run_json_landing(spark: SparkSession, tables_dir: str) -> DataFrame:

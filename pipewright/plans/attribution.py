@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipewright.functions.times import click_wallclock
+from pipewright.functions.times import click_wallclock, utc_instant
 from pipewright.plans.clicks import TIMED_OFFERS_SQL, eligible_users, history_store, product_clicks
 from pipewright.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def offer_attribution(clicks: DataFrame, history: DataFrame, orders: DataFrame,
     return credited.join(bought, "order_id", "left").groupBy("order_id", "user_id", "offer").agg(
         F.coalesce(F.bool_or(F.col("bought") == F.col("offer.product_id")), F.lit(False)).alias("took_offer"),
         F.coalesce(F.sum("sale_price"), F.lit(0.0)).alias("revenue"),
-    ).select("order_id", "user_id", "offer.offered_at", "offer.product_id", "took_offer", "revenue")
+    ).select("order_id", "user_id", utc_instant("offer.offered_at").alias("offered_at"), "offer.product_id", "took_offer", "revenue")
 
 
 def run_job_offer_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:

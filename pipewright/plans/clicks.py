@@ -280,7 +280,7 @@ store AS (
 
 _PRODUCT_ID = r"nullif(regexp_extract(uri, '/product/(\p{Nd}+)', 1), '')"
 
-_CLICK_TS = (
+CLICK_TIME_SQL = (
     "CASE WHEN regexp_full_match(created_at, "
     r"'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})? UTC') "
     "THEN try_cast(replace(created_at, ' UTC', '') AS TIMESTAMP) END"
@@ -314,7 +314,7 @@ WHERE s.total_orders > 2 AND s.total_items_purchased > 2
 
 TIMED_OFFERS_SQL = f"""
 WITH {_STORE}, {_PC}
-SELECT q.user_id, q.product_id, {_CLICK_TS} AS at
+SELECT q.user_id, q.product_id, {CLICK_TIME_SQL} AS at
 FROM q JOIN store s ON s.user_id = q.user_id
 WHERE s.total_orders > 2 AND s.total_items_purchased > 2
 """
@@ -324,7 +324,7 @@ SELECT user_id, product_id, count(*) AS offers FROM ({DISCOUNT_OFFERS_SQL}) GROU
 """
 
 CLICK_FUNNEL_DAILY_SQL = f"""
-WITH p AS (SELECT session_id, event_type, {_CLICK_TS} AS t FROM click_events),
+WITH p AS (SELECT session_id, event_type, {CLICK_TIME_SQL} AS t FROM click_events),
 s AS (
   SELECT CAST(t AS DATE) AS date, session_id, count(*) AS clicks,
          min(CASE WHEN event_type = 'product' THEN t END) AS fv,
@@ -339,8 +339,8 @@ FROM s GROUP BY 1
 
 TOP_CLICKED_PRODUCTS_SQL = f"""
 WITH {_PC}, c AS (
-  SELECT CAST({_CLICK_TS} AS DATE) AS date, product_id, count(*) AS clicks
-  FROM q WHERE {_CLICK_TS} IS NOT NULL GROUP BY 1, 2)
+  SELECT CAST({CLICK_TIME_SQL} AS DATE) AS date, product_id, count(*) AS clicks
+  FROM q WHERE {CLICK_TIME_SQL} IS NOT NULL GROUP BY 1, 2)
 SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY clicks DESC, product_id) AS INT) AS rank,
        product_id, clicks
 FROM c QUALIFY rank <= 10
@@ -348,9 +348,9 @@ FROM c QUALIFY rank <= 10
 
 CLICK_VALIDATION_SQL = f"""
 WITH v AS (
-  SELECT session_id, {_CLICK_TS} AS created_ts,
+  SELECT session_id, {CLICK_TIME_SQL} AS created_ts,
          CASE WHEN session_id = '' THEN 'no_session'
-              WHEN {_CLICK_TS} IS NULL THEN 'bad_time'
+              WHEN {CLICK_TIME_SQL} IS NULL THEN 'bad_time'
               WHEN NOT regexp_full_match(ip_address,
                 '(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\\.(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\\.(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\\.(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])')
                 THEN 'bad_ip'

@@ -276,7 +276,7 @@ def run_conditional_update(spark: SparkSession, tables_dir: str, now: str = "202
 
 # DuckDB statements over the raw tables.
 
-_LANDED_SOURCE = """
+LANDED_SOURCE_SQL = """
 SELECT order_id, user_id, status, strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
        strftime(shipped_at, '%Y-%m-%d %H:%M:%S') AS shipped_at,
        strftime(delivered_at, '%Y-%m-%d %H:%M:%S') AS delivered_at,
@@ -286,7 +286,7 @@ FROM ecom_orders
 """
 
 SYNC_RECONCILE_SQL = f"""
-WITH s AS ({_LANDED_SOURCE})
+WITH s AS ({LANDED_SOURCE_SQL})
 SELECT coalesce(s.order_id, t.order_id) AS order_id,
        CASE WHEN t.order_id IS NULL THEN 'missing_in_lake'
             WHEN s.order_id IS NULL THEN 'missing_in_source'
@@ -300,7 +300,7 @@ WHERE t.order_id IS NULL OR s.order_id IS NULL
 """
 
 MISSED_CHANGES_AUDIT_SQL = f"""
-WITH s AS ({_LANDED_SOURCE}), raw AS (SELECT order_id, last_updated_ts AS lut FROM ecom_orders)
+WITH s AS ({LANDED_SOURCE_SQL}), raw AS (SELECT order_id, last_updated_ts AS lut FROM ecom_orders)
 SELECT s.order_id,
        CASE WHEN raw.lut IS NULL THEN 'null_change_time' ELSE 'changed_before_bookmark' END AS reason
 FROM s JOIN raw ON raw.order_id = s.order_id
@@ -421,7 +421,7 @@ WITH b AS (
   SELECT coalesce(max(CASE WHEN last_extracted_value IS NOT NULL THEN last_extracted_value END),
                   '2024-04-18 00:00:00') AS since
   FROM extract_state WHERE table_name = 'ecom_orders'),
-batch AS (""" + _LANDED_SOURCE + """
+batch AS (""" + LANDED_SOURCE_SQL + """
   WHERE last_updated_ts >= (SELECT CAST(since AS TIMESTAMP) FROM b))
 """
 

@@ -70,7 +70,7 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return found[-1] if found else None
 
 
-def read_version(spark: SparkSession, root: str, schema: StructType, version: int | None = None) -> DataFrame:
+def read_version(spark: SparkSession, root: str, schema: StructType | str, version: int | None = None) -> DataFrame:
     """Read a version (the latest by default) with the declared schema."""
     if version is None:
         version = latest_version(spark, root)
@@ -119,7 +119,7 @@ def _newest_buckets(spark: SparkSession, root: str, before: int | None, wanted:
 
 
 def read_buckets(
-    spark: SparkSession, root: str, schema: StructType, before: int | None = None, only: list[int] | None = None,
+    spark: SparkSession, root: str, schema: StructType | str, before: int | None = None, only: list[int] | None = None,
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """A bucketed table (or only some of its buckets), as it stood before a version if one is given."""
@@ -130,7 +130,7 @@ def read_buckets(
 
 
 def upsert_buckets(
-    changes: DataFrame, root: str, schema: StructType, key: str, version: int, buckets: int = BUCKETS,
+    changes: DataFrame, root: str, schema: StructType | str, key: str, version: int, buckets: int = BUCKETS,
 ) -> None:
     """Upsert rows, unique on ``key``, into a bucketed table; only buckets that hold such keys are rewritten.
 

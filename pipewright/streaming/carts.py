@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewright.functions.times import click_wallclock
+from pipewright.functions.times import click_wallclock, utc_instant
 from pipewright.session import new_run_dir
 from pipewright.sources.lake import path_exists
 from pipewright.sources.tables import read_table, stream_table
@@ -51,11 +51,11 @@ def judge_carts(carts: DataFrame, order_days: DataFrame) -> DataFrame:
 def current_carts(spark: SparkSession, root: str) -> DataFrame:
     """The abandoned carts as of the last micro-batch."""
     if not path_exists(spark, f"{root}/judged"):  # nothing has arrived yet
-        return spark.createDataFrame([], "session_id string, user_id string, last_cart_at timestamp_ntz, cart_clicks bigint")
+        return spark.createDataFrame([], "session_id string, user_id string, last_cart_at timestamp, cart_clicks bigint")
     judged = spark.read.schema(JUDGED).parquet(f"{root}/judged")
     newest = judged.groupBy("session_id", "user_id").agg(
         F.max_by(F.struct("last_cart_at", "cart_clicks", "abandoned"), "epoch").alias("cart"))
-    return newest.where("cart.abandoned").select("session_id", "user_id", "cart.last_cart_at", "cart.cart_clicks")
+    return newest.where("cart.abandoned").select("session_id", "user_id", utc_instant("cart.last_cart_at").alias("last_cart_at"), "cart.cart_clicks")
 
 
 def abandoned_carts(spark: SparkSession, clicks: DataFrame, orders: DataFrame, root: str) -> DataFrame:

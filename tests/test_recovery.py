@@ -9,7 +9,7 @@ from pipewright.functions.json import parse_json
 from pipewright.jobs import order_sync as sync
 from pipewright.schemas import EXTRACT_STATE, HISTORY_STORE, PURCHASE_HISTORY
 from pipewright.sources.catalog import declare_table
-from pipewright.sources.files import bulk_load_csv, write_parquet
+from pipewright.sources.files import bulk_load_csv, land_json, write_parquet
 from pipewright.sources.lake import read_version
 from pipewright.sources.tables import read_table
 from pipewright.streaming import jobs as SJ
@@ -35,7 +35,7 @@ def test_streams_read_tables_stored_as_folders(spark, tables_dir, tmp_path_facto
 def _seeded(spark, tables_dir, root):
     folders = sync.folders_under(str(root))
     sync.seed(spark, read_table(spark, tables_dir, "extract_state"), folders.state)
-    sync.seed(spark, read_table(spark, tables_dir, "lake_orders"), folders.lake)
+    sync.seed_lake(read_table(spark, tables_dir, "lake_orders"), folders)
     return folders
 
 
@@ -63,6 +63,20 @@ def test_merging_landed_runs_later_equals_syncing(spark, tables_dir, tmp_path):
     assert read_version(spark, folders.state, EXTRACT_STATE).where("table_name = 'ecom_orders'").count() == 1
 
 
+def test_a_merge_rewrites_only_touched_buckets_and_each_run_once(spark, tables_dir, tmp_path, monkeypatch):
+    folders = _seeded(spark, tables_dir, tmp_path)
+    before = rows(sync.read_lake(spark, folders))
+    one = read_table(spark, tables_dir, "lake_orders").orderBy("order_id").limit(1)
+    old, new = (one.withColumn("status", F.lit(status)) for status in ("Old", "New"))
+    for name, run in (("a", old), ("b", new)):
+        land_json(run, f"{folders.landing}/run={name}")
+    after = rows(sync.merge_landed_runs(spark, folders))
+    assert len(set(after) - set(before)) == 1 and len(after) == len(before) and [r for r in after if "New" in r]
+    assert len(list((tmp_path / "lake" / "v000002").glob("_bucket=*"))) == 1
+    monkeypatch.setattr(sync, "read_landing", None)  # nothing is left to read
+    assert rows(sync.merge_landed_runs(spark, folders)) == after
+
+
 def test_bulk_load_returns_rejects(spark, tmp_path):
     path = tmp_path / "posts.csv"
     path.write_text('user_id,total_orders,total_items_purchased\n"u1","3","4"\n"u2","many","4"\n"u3","5"\n')
