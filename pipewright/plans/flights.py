@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipewright.functions.times import flight_wallclock, minutes_between
+from pipewright.functions.times import flight_wallclock, minutes_between, utc_instant
 from pipewright.schemas import FLIGHT_COLUMNS
 from pipewright.sources.tables import read_table
 
+_GATE_BLOCK_SECONDS = 2 * 60 * 60
+
 
 def messages(df: DataFrame, key: str) -> DataFrame:
     """One keyed JSON message per row: key column text and every column as a JSON member."""
@@ -76,8 +78,8 @@ def flight_delays(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
     )
 
 
-def gate_changes(records: DataFrame) -> DataFrame:
-    """Flights whose gate or terminal changed between records, with first and last values.
+def gate_places(records: DataFrame) -> DataFrame:
+    """Each flight's first and last gate and terminal, and how often they changed between records.
 
     Empty values and records without a readable time do not count; repeated
     rows are one record.
@@ -95,7 +97,35 @@ def gate_changes(records: DataFrame) -> DataFrame:
         columns += [F.count_if(is_it & F.col("change")).alias(f"{what}_changes"),
                     F.min_by(value, F.when(is_it, order)).alias(f"first_{what}"),
                     F.max_by(value, F.when(is_it, order)).alias(f"last_{what}")]
-    return moved.groupBy("flight_id").agg(*columns).where("gate_changes + terminal_changes > 0")
+    return moved.groupBy("flight_id").agg(*columns)
+
+
+def gate_changes(records: DataFrame) -> DataFrame:
+    """Flights whose gate or terminal changed between records, with first and last values."""
+    return gate_places(records).where("gate_changes + terminal_changes > 0")
+
+
+def gate_conflicts(flights: DataFrame, updates: DataFrame) -> DataFrame:
+    """Pairs of flights that hold the same gate at overlapping times, and for how many minutes.
+
+    A flight holds its last known gate from an hour before its scheduled
+    departure until it has left, or should have.  Flights meet in the blocks of
+    time that they touch, and a pair counts in the block in which the later of
+    the two arrives at the gate, so no flight is compared with all others.
+    """
+    places = gate_places(flights.unionByName(updates)).where("last_gate IS NOT NULL AND last_terminal IS NOT NULL").select(
+        "flight_id", F.col("last_gate").alias("gate"), F.col("last_terminal").alias("terminal"))
+    due = flight_wallclock("scheduled_departure_time")
+    held = latest_records(flights).select(
+        "flight_id", "departure_airport", (due - F.expr("INTERVAL 60 MINUTES")).alias("since"),
+        F.coalesce(flight_wallclock("actual_departure_time"), due).alias("until")).where("since < until").join(places, "flight_id")
+    block = lambda at: F.floor(F.unix_seconds(utc_instant(at)) / _GATE_BLOCK_SECONDS)
+    first = held.withColumn("block", F.explode(F.sequence(block("since"), block("until"))))
+    other = first.select(*[F.col(c).alias(f"other_{c}") for c in ("flight_id", "since", "until")], "departure_airport", "terminal", "gate", "block")
+    start, end = F.greatest("since", "other_since"), F.least("until", "other_until")
+    return first.join(other, ["departure_airport", "terminal", "gate", "block"]).where(
+        (F.col("flight_id") < F.col("other_flight_id")) & (start < end) & (F.col("block") == block(start))
+    ).select("flight_id", "other_flight_id", "departure_airport", "terminal", "gate", minutes_between(start, end).alias("overlap_min"))
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,6 +146,10 @@ def run_flight_gate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gate_changes(_flights(spark, tables_dir).unionByName(read_table(spark, tables_dir, "flight_updates")))
 
 
+def run_gate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gate_conflicts(_flights(spark, tables_dir), read_table(spark, tables_dir, "flight_updates"))
+
+
 def run_flight_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flight_delays(_flights(spark, tables_dir))
 
@@ -169,15 +203,28 @@ FROM t WHERE dep IS NOT NULL GROUP BY 1, 2
 
 FLIGHT_LATEST_STATE_SQL = f"WITH {_LATEST_FLIGHTS} SELECT * FROM latest"
 
-FLIGHT_GATE_CHANGES_SQL = f"""
+_GATE_PLACES = f"""
 WITH r AS (SELECT flight_id, gate, terminal, {_ts('created_at')} AS made FROM (SELECT * FROM flight_records UNION ALL SELECT * FROM flight_updates)),
 v AS (SELECT DISTINCT * FROM (SELECT flight_id, 'g' AS what, gate AS value, made FROM r UNION ALL SELECT flight_id, 't', terminal, made FROM r)
       WHERE made IS NOT NULL AND value <> ''),
 c AS (SELECT *, coalesce(value <> lag(value) OVER (PARTITION BY flight_id, what ORDER BY made, value), false) AS change FROM v),
 s AS (SELECT flight_id, what, count(*) FILTER (change) AS n, first(value ORDER BY made, value) AS f, last(value ORDER BY made, value) AS l
-      FROM c GROUP BY 1, 2)
+      FROM c GROUP BY 1, 2),
+places AS (
 SELECT flight_id, coalesce(g.n, 0) AS gate_changes, g.f AS first_gate, g.l AS last_gate,
        coalesce(t.n, 0) AS terminal_changes, t.f AS first_terminal, t.l AS last_terminal
-FROM (SELECT * FROM s WHERE what = 'g') g FULL JOIN (SELECT * FROM s WHERE what = 't') t USING (flight_id)
-WHERE coalesce(g.n, 0) + coalesce(t.n, 0) > 0
+FROM (SELECT * FROM s WHERE what = 'g') g FULL JOIN (SELECT * FROM s WHERE what = 't') t USING (flight_id))
+"""
+
+FLIGHT_GATE_CHANGES_SQL = f"{_GATE_PLACES} SELECT * FROM places WHERE gate_changes + terminal_changes > 0"
+
+GATE_CONFLICTS_SQL = f"""
+{_GATE_PLACES}, {_LATEST_FLIGHTS},
+h AS (SELECT flight_id, departure_airport, last_terminal AS terminal, last_gate AS gate, {_ts('scheduled_departure_time')} - INTERVAL 1 HOUR AS since,
+             coalesce({_ts('actual_departure_time')}, {_ts('scheduled_departure_time')}) AS until
+      FROM latest JOIN places USING (flight_id) WHERE last_gate IS NOT NULL AND last_terminal IS NOT NULL)
+SELECT a.flight_id, b.flight_id AS other_flight_id, a.departure_airport, a.terminal, a.gate,
+       (epoch_us(least(a.until, b.until)) - epoch_us(greatest(a.since, b.since))) / 60000000.0 AS overlap_min
+FROM h a JOIN h b ON a.departure_airport = b.departure_airport AND a.terminal = b.terminal AND a.gate = b.gate AND a.flight_id < b.flight_id
+WHERE a.since < a.until AND b.since < b.until AND greatest(a.since, b.since) < least(a.until, b.until)
 """

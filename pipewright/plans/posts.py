@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pipewright.functions.times import hours_between
 from pipewright.sources.tables import read_table
 
 PYTHON_PREFIX = "python"
@@ -61,22 +62,43 @@ def views_preview(running: DataFrame, n: int = 10) -> DataFrame:
     ).limit(n)
 
 
-def post_tag_views(posts: DataFrame) -> DataFrame:
-    """Posts and views per individual tag and creation year.
+def tag_names(tags: Column | str = "tags") -> Column:
+    """The different tags of a post: split on '|', trimmed of spaces and lower-cased, without empty pieces."""
+    pieces = F.transform(F.split(tags, r"\|"), lambda t: F.lower(F.trim(t)))
+    return F.array_distinct(F.filter(pieces, lambda t: t != F.lit("")))
 
-    Tags are split on '|', trimmed of spaces and lower-cased; empty pieces are
-    skipped and a tag repeated within one post counts once for it.
-    """
-    pieces = F.transform(F.split(F.col("tags"), r"\|"), lambda t: F.lower(F.trim(t)))
-    tags = F.array_distinct(F.filter(pieces, lambda t: t != F.lit("")))
+
+def post_tag_views(posts: DataFrame) -> DataFrame:
+    """Posts and views per individual tag and creation year; a tag repeated within one post counts once for it."""
     exploded = posts.select(
-        F.explode(tags).alias("tag"), F.year("creation_date").alias("creation_year"), "view_count"
+        F.explode(tag_names()).alias("tag"), F.year("creation_date").alias("creation_year"), "view_count"
     )
     return exploded.groupBy("tag", "creation_year").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("view_count").cast("long").alias("views")
     )
 
 
+def question_answer_times(posts: DataFrame) -> DataFrame:
+    """Per tag and year of the question: how many were answered, and the median hours to the first answer.
+
+    Posts loaded twice count once.  They are told apart by a digest of the
+    whole row, so that long bodies are not shuffled.
+    """
+    row = F.sha2(F.to_json(F.struct(*posts.columns)), 256)
+    kept = posts.where("post_type_id IN (1, 2) AND creation_date IS NOT NULL").select(
+        row.alias("row"), "id", "parent_id", "post_type_id", "creation_date", "accepted_answer_id", "tags").distinct()
+    questions = kept.where("post_type_id = 1")
+    answers = kept.where("post_type_id = 2").select(F.col("parent_id").alias("question"), F.col("creation_date").alias("answered_at")).distinct()
+    in_time = (F.col("id") == F.col("question")) & (F.col("answered_at") >= F.col("creation_date"))
+    first = questions.join(answers, in_time).groupBy("row").agg(F.min("answered_at").alias("answered_at"))
+    hours = hours_between("creation_date", "answered_at")
+    return questions.join(first, "row", "left").select(
+        F.explode(tag_names()).alias("tag"), F.year("creation_date").alias("creation_year"), "accepted_answer_id", hours.alias("hours"),
+    ).groupBy("tag", "creation_year").agg(
+        F.count(F.lit(1)).alias("questions"), F.count("hours").alias("answered"), F.count("accepted_answer_id").alias("accepted"),
+        F.median("hours").alias("median_hours"))
+
+
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "forum_posts")
 
@@ -101,6 +123,10 @@ def run_post_tag_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return post_tag_views(_posts(spark, tables_dir))
 
 
+def run_question_answer_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return question_answer_times(_posts(spark, tables_dir))
+
+
 # DuckDB statements over the raw tables.
 
 POST_CLASSIFY_SQL = """
@@ -139,3 +165,14 @@ SELECT tag, CAST(year(creation_date) AS INT) AS creation_year, count(*) AS posts
        CAST(sum(view_count) AS BIGINT) AS views
 FROM t WHERE tag <> '' GROUP BY 1, 2
 """
+
+QUESTION_ANSWER_TIMES_SQL = """
+WITH p AS (SELECT DISTINCT * FROM forum_posts),
+q AS (SELECT row_number() OVER () AS r, * FROM p WHERE post_type_id = 1 AND creation_date IS NOT NULL),
+f AS (SELECT q.r, q.tags, q.creation_date, q.accepted_answer_id, min(a.creation_date) AS answered_at
+      FROM q LEFT JOIN p a ON a.post_type_id = 2 AND a.parent_id = q.id AND a.creation_date >= q.creation_date GROUP BY ALL),
+t AS (SELECT DISTINCT * EXCLUDE (tags, tag), lower(trim(tag, ' ')) AS tag FROM (SELECT *, unnest(string_split(tags, '|')) AS tag FROM f WHERE tags IS NOT NULL))
+SELECT tag, CAST(year(creation_date) AS INT) AS creation_year, count(*) AS questions, count(answered_at) AS answered, count(accepted_answer_id) AS accepted,
+       median((epoch_us(answered_at) - epoch_us(creation_date)) / 3600000000.0) AS median_hours
+FROM t WHERE tag <> '' GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ each bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -129,6 +129,22 @@ def read_buckets(
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """The bucket that holds a key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(rows: DataFrame, key: str, buckets: int = BUCKETS) -> list[int]:
+    """The buckets that hold the keys of ``rows``, at most ``buckets`` numbers."""
+    return [r[0] for r in rows.select(bucket_of(key, buckets)).distinct().collect()]
+
+
+def write_buckets(rows: DataFrame, root: str, bucket: Column, version: int) -> None:
+    """Write whole buckets as a version; buckets without rows keep their older copy."""
+    placed = rows.withColumn(_BUCKET, bucket)
+    placed.hint("rebalance", F.col(_BUCKET)).write.mode("overwrite").partitionBy(_BUCKET).parquet(version_path(root, version))
+
+
 def upsert_buckets(
     changes: DataFrame, root: str, schema: StructType | str, key: str, version: int, buckets: int = BUCKETS,
 ) -> None:
@@ -137,9 +153,7 @@ def upsert_buckets(
     The result is built from the versions below ``version``, so writing the
     same version again gives the same table.  ``changes`` is read twice.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    touched = [r[0] for r in changes.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
+    touched = touched_buckets(changes, key, buckets)
     if touched:
         current = read_buckets(changes.sparkSession, root, schema, before=version, only=touched)
-        merged = upsert(current, changes, key).withColumn(_BUCKET, bucket)
-        merged.hint("rebalance", F.col(_BUCKET)).write.mode("overwrite").partitionBy(_BUCKET).parquet(version_path(root, version))
+        write_buckets(upsert(current, changes, key), root, bucket_of(key, buckets), version)

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import data_dir, duckdb_rows, same_rows, spark_rows
-from pipewright.plans import customers, flights, transactions
+from pipewright.plans import customers, flights, posts, transactions
 from pipewright.sources.tables import read_table
 
 
@@ -13,6 +13,7 @@ from pipewright.sources.tables import read_table
     (customers.run_products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (customers.run_job_customer_retention, customers.JOB_CUSTOMER_RETENTION_SQL),
     (flights.run_flight_gate_changes, flights.FLIGHT_GATE_CHANGES_SQL),
+    (posts.run_question_answer_times, posts.QUESTION_ANSWER_TIMES_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_matches_sql(spark, tables, run, sql):
     df = run(spark, data_dir(tables))
@@ -22,6 +23,15 @@ def test_matches_sql(spark, tables, run, sql):
     assert ok, message
 
 
+@pytest.mark.parametrize("tables", ["sf0.1", "odd"])  # the smaller tables hold no conflict
+def test_gate_conflicts_equal_comparing_all_pairs(spark, tables):
+    columns, expected = duckdb_rows(data_dir(tables), flights.GATE_CONFLICTS_SQL)
+    df = flights.run_gate_conflicts(spark, data_dir(tables))
+    assert df.columns == columns and expected
+    ok, message = same_rows(spark_rows(df), expected)
+    assert ok, message
+
+
 def test_status_steps_add_up(spark, tables_dir):
     requests = read_table(spark, tables_dir, "txn_requests")
     writes = transactions.stored_writes(transactions.classify_requests(requests))
