@@ -35,7 +35,7 @@ from pipewright.llm.token_counts import byte_characters, read_vocabulary_file
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 #: Pairs that hold at least this share of all links are looked up by broadcast; there are at most as many as its inverse.
 COMMON_SHARE = 1e-5
-_REMEMBERED = 550_000
+_REMEMBERED = 800_000
 _SECOND = 1 << 31
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>").fullmatch
 _NAMES = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
@@ -46,16 +46,22 @@ class _Windows(dict):
     """Alignments by the token ids of a window: its groups as text, and the linked pairs as 64-bit numbers.
 
     The ids come as one byte string, four bytes each, those of the second
-    tokenizer with ``_SECOND`` added.
+    tokenizer with ``_SECOND`` added.  When half of the room is taken, those
+    found since the last time stay and the older ones go.
     """
 
     def __init__(self, sizes_a: list[int], sizes_b: list[int]):
         super().__init__()
         self._sizes_a, self._sizes_b = sizes_a, sizes_b
+        self._older: dict[bytes, tuple[str, bytes]] = {}
 
     def __missing__(self, window: bytes) -> tuple[str, bytes]:
-        if len(self) >= _REMEMBERED:
+        if len(self) >= _REMEMBERED // 2:
+            self._older = dict(self)
             self.clear()
+        if window in self._older:
+            self[window] = found = self._older.pop(window)
+            return found
         size_a, size_b = self._sizes_a, self._sizes_b
         ids = [*memoryview(window).cast("I"), _SECOND]
         i, j = 0, next(at for at, x in enumerate(ids) if x >= _SECOND)

@@ -29,8 +29,8 @@ from pipewright.llm.common import text_mark
 VOCABULARY_FILE = "byte_bpe_50k.json"
 CHUNK_CHARS = 1 << 16
 #: Compiled states are thrown away beyond this number, which bounds a worker's memory; counts don't depend on it.
-MOST_STATES = 150_000
-_REMEMBERED = 1 << 18
+MOST_STATES = 250_000
+_REMEMBERED = 1 << 17
 
 _CLASS = regex.compile(r"(\s)|(\p{L})|(\p{N})").match
 _SPACE, _LETTER, _NUMBER, _OTHER = 1, 2, 3, 4
