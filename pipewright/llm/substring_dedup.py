@@ -196,9 +196,9 @@ def _cut(texts: pa.Array, found: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.list_(span))], ["kept", "spans"])
 
 
-def _spot(mark: Column, n: Column, start: Column) -> Column:
-    """24 bits of the text's hash, the run's length and its start in one number, to keep sorted rows small."""
-    return F.shiftleft(mark, 40).bitwiseOR(F.shiftleft(n, 32)).bitwiseOR(start)
+def _spot(n: Column, start: Column) -> Column:
+    """A run's length and its start in one number, to keep sorted rows small."""
+    return F.shiftleft(n, 32).bitwiseOR(start)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -218,25 +218,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     cut_out = F.arrow_udf(_cut, "struct<kept binary, spans array<struct<start bigint, end bigint>>>")
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "mark", text_mark(F.col("text")).bitwiseAND(F.lit((1 << 24) - 1)))
+        "mark", text_mark(F.col("text")))
     packed = texts.select("doc_id", "mark", F.octet_length("text").cast("long").alias("n_bytes"),
                           F.arrow_udf(pack, "binary")("text").alias("packed"))
-    start, n = F.col("spot").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftright("spot", 32).bitwiseAND(F.lit(255))
-    mark = F.shiftrightunsigned("spot", 40)
+    start, n = F.col("spot").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftright("spot", 32)
 
     digits = texts.select("doc_id", "mark", F.inline(runs_of("text"))).select(
-        "doc_id", _spot(F.col("mark"), F.col("n"), F.col("start")).alias("spot"), "first", "stretch")
+        "doc_id", "mark", _spot(F.col("n"), F.col("start")).alias("spot"), "first", "stretch")
     shared = staged(digits.groupBy("first").agg(
         F.count(F.lit(1)).alias("rows"), F.min("stretch").alias("low"), F.max("stretch").alias("high")
     ).where("rows > 1").select("first", (F.col("low") != F.col("high")).alias("mixed")), "digits")
-    second = staged(digits.join(shared, "first").select("doc_id", "spot", "first", "stretch", "mixed"), "runs")
+    second = staged(digits.join(shared, "first").select("doc_id", "mark", "spot", "first", "stretch", "mixed"), "runs")
 
     stretches = staged(second.where("mixed").groupBy("first", "stretch").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "spot")).alias("place")), "stretches")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "mark", "spot")).alias("place")), "stretches")
     crowded = stretches.groupBy("first").agg((F.count(F.lit(1)) > CROWD).alias("crowded"))
     wanted = (
         stretches.join(crowded, "first").select("first", "copies", "crowded", "place.*")
-        .select(F.col("doc_id").alias("run_id"), mark.alias("run_mark"),
+        .select(F.col("doc_id").alias("run_id"), F.col("mark").alias("run_mark"),
                 F.struct(start.alias("start"), n.alias("n"), "first", "copies", "crowded").alias("run"))
         .groupBy("run_id", "run_mark").agg(F.collect_list("run").alias("runs"))
     )
@@ -259,8 +258,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "doc_id", "mark", (F.col("start") + F.col("at")).alias("start"), (F.col("start") + F.col("at") + SPAN).alias("end"))
 
     again = second.where("mixed").join(stretches.where("copies > 1").select("first", "stretch"), ["first", "stretch"])
-    whole = second.where("NOT mixed").select("doc_id", "spot").union(again.select("doc_id", "spot")).select(
-        "doc_id", mark.alias("mark"), start.alias("start"), (start + n + (SPAN - 1)).alias("end"))
+    whole = second.where("NOT mixed").select("doc_id", "mark", "spot").union(again.select("doc_id", "mark", "spot")).select(
+        "doc_id", "mark", start.alias("start"), (start + n + (SPAN - 1)).alias("end"))
     found = whole.union(in_groups).union(across).groupBy(F.col("doc_id").alias("cut_id"), F.col("mark").alias("cut_mark")).agg(
         F.collect_list(F.struct("start", "end")).alias("found"))
     in_cut = packed["doc_id"].eqNullSafe(found["cut_id"]) & (packed["mark"] == found["cut_mark"])
