@@ -21,6 +21,9 @@ SAMPLE = 10_000
 FOLDS = 5
 THRESHOLD = 0.3
 _BINS = 12
+#: Half the logarithm of 40: with 95% certainty, a share measured on n rows is off by less than the root of this over n.
+_DOUBT = 1.85
+_LEAST_PRIOR = 0.01
 _SYMBOLS = re.compile(rb"[!-/:-@\[-`{-~]{2,}")
 
 FEATURES = (
@@ -99,6 +102,24 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int
     return Model(edges, weights)
 
 
+def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good text among the unlabelled, estimated without any labelled bad text.
+
+    A first model, fitted to every other row, ranks the remaining ones.  Above
+    any score, the unlabelled texts hold at least their share of the good
+    ones, so that share is at most the ratio of both groups' parts above it.
+    The tightest such bound is taken where it is also certain: chance may
+    shift either part by an amount that shrinks with the root of the rows.
+    """
+    ranker = fit(positives[::2], unlabelled[::2], 0.5)
+    good, mixed = (np.sort(ranker.margins(x[1::2] if len(x) > 1 else x)) for x in (positives, unlabelled))
+    cuts = np.unique(good)
+    of_good, of_mixed = (1 - np.searchsorted(x, cuts) / len(x) for x in (good, mixed))
+    doubt = np.sqrt(_DOUBT / len(good)) + np.sqrt(_DOUBT / len(mixed))
+    best = np.argmin((of_mixed + doubt) / of_good)
+    return float(np.clip(of_mixed[best] / of_good[best], _LEAST_PRIOR, 1 - _LEAST_PRIOR))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fold whose labels are never learnt from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(False))
@@ -112,15 +133,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | N
     """Fit on up to ``sample`` trusted positives and as many unlabelled texts.
 
     ``labels`` has ``doc_id, quality``; only rows outside the held-out fold
-    count.  The class prior is the share of good text among them.  Returns
-    ``None`` if there is no positive or no unlabelled text to learn from.
+    count, and of those only the good ones.  The class prior is estimated from
+    the same texts.  Returns ``None`` if there is no positive or no unlabelled
+    text to learn from.
     """
-    known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    prior = known.agg(F.avg("quality")).first()[0]
-    if not prior:
-        return None
     order = F.xxhash64("doc_id")
-    positives = known.where("quality = 1").orderBy(order).limit(sample).select("doc_id", F.lit(True).alias("good"))
+    positives = labels.where("quality = 1 AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id"))).orderBy(order).limit(
+        sample).select("doc_id", F.lit(True).alias("good"))
     others = docs.select("doc_id").where("doc_id IS NOT NULL").where(~held_out(F.col("doc_id"))).orderBy(order).limit(sample)
     chosen = positives.union(others.select("doc_id", F.lit(False)))  # at most 2 * sample small rows
     vectors = F.arrow_udf(_features, "array<double>")(F.coalesce("text", F.lit("")))
@@ -132,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model | N
     if good.all() or not good.any():
         return None
     x = np.stack(rows["x"].to_numpy())
-    return fit(x[good], x[~good], float(prior))
+    return fit(x[good], x[~good], estimate_prior(x[good], x[~good]))
 
 
 def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,22 @@ def test_quality(spark, tables, docs, no_docs):
     assert quality.good_documents(docs, None).count() == docs.count()
 
 
+def test_quality_needs_no_labelled_bad_texts(spark, tables):
+    known = labels(spark, tables)
+    model = quality.train(documents(spark, tables), known.where("quality = 1"))
+    assert accuracy(quality.score_quality(documents(spark, tables), model), known, "quality") > 0.97
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9])
+def test_share_of_good_texts(share):
+    # made-up features: good and bad rows differ by two standard deviations in three of five columns
+    rng = np.random.default_rng(4)
+    rows = lambda n, shift: rng.normal(size=(n, 5)) + shift * np.array([1, 1, 1, 0, 0])
+    n = 4000
+    mixed = rng.permutation(np.vstack([rows(round(share * n), 2), rows(n - round(share * n), 0)]))
+    assert abs(quality.estimate_prior(rows(n, 2), mixed) - share) < 0.08
+
+
 def test_toxicity(spark, tables, docs, no_docs):
     known = labels(spark, tables)
     model = toxicity.train(documents(spark, tables), known)
