@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pipewright.functions.times import click_time
@@ -122,15 +123,17 @@ def stream_folder(spark: SparkSession, folder: str, schema=None, max_files: int
     return reader.parquet(folder)
 
 
-def offers_from_stream(spark: SparkSession, deliveries: DataFrame, store_path: str, root: str) -> dict[str, str]:
-    """Stream delivery batches and act on each micro-batch.
+def offer_stream(
+    spark: SparkSession, deliveries: DataFrame, store_path: str, root: str
+) -> tuple[DataStreamWriter, dict[str, str]]:
+    """Act on each micro-batch of a stream of delivery batches.
 
     Per micro-batch: quarantine error records, count processed and error
     records per delivery batch, and publish offers keyed by user_id.  The
     history store is read again for every micro-batch, so history loaded
     while the stream runs is seen by later clicks.  Outputs are written per
     micro-batch id with overwrite: a replay after a crash neither loses nor
-    repeats offers.  Returns the output folders.
+    repeats offers.  Returns the stream, not yet started, and its output folders.
     """
     paths = {
         "offers": f"{root}/offers", "messages": f"{root}/offer_stream",
@@ -151,7 +154,13 @@ def offers_from_stream(spark: SparkSession, deliveries: DataFrame, store_path: s
         finally:
             batch.unpersist()
 
-    run_available(decoded.writeStream.foreachBatch(write), f"{root}/_checkpoints/offers")
+    return decoded.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoints/offers"), paths
+
+
+def offers_from_stream(spark: SparkSession, deliveries: DataFrame, store_path: str, root: str) -> dict[str, str]:
+    """Run ``offer_stream`` over the deliveries that are there now; returns the output folders."""
+    writer, paths = offer_stream(spark, deliveries, store_path, root)
+    run_available(writer, f"{root}/_checkpoints/offers")
     return paths
 
 
