@@ -17,8 +17,10 @@ import hashlib
 import json
 import os
 import re
-from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
+from operator import itemgetter
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,7 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 COMMON_SHARE = 1e-5
 _REMEMBERED = 800_000
 _SECOND = 1 << 31
+_GROUPS, _LINKS = itemgetter(0), itemgetter(1)
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>").fullmatch
 _NAMES = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
 _TYPES = [*[pa.int64()] * 4, pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
@@ -53,6 +56,7 @@ class _Windows(dict):
     def __init__(self, sizes_a: list[int], sizes_b: list[int]):
         super().__init__()
         self._sizes_a, self._sizes_b = sizes_a, sizes_b
+        self._names = [*map(str, range(max(len(sizes_a), len(sizes_b))))]
         self._older: dict[bytes, tuple[str, bytes]] = {}
 
     def __missing__(self, window: bytes) -> tuple[str, bytes]:
@@ -62,29 +66,31 @@ class _Windows(dict):
         if window in self._older:
             self[window] = found = self._older.pop(window)
             return found
-        size_a, size_b = self._sizes_a, self._sizes_b
-        ids = [*memoryview(window).cast("I"), _SECOND]
-        i, j = 0, next(at for at, x in enumerate(ids) if x >= _SECOND)
-        among_a, groups, pairs = j, [], []
-        while i < among_a:
-            a, b = ids[i], ids[j] - _SECOND
-            group_a, group_b, end_a, end_b = str(a), str(b), size_a[a], size_b[b]
+        size_a, size_b, names = self._sizes_a, self._sizes_b, self._names
+        ids = memoryview(window).cast("I").tolist()
+        among_a = bisect_left(ids, _SECOND)
+        groups, pairs, next_b = [], [], iter(ids[among_a:])
+        next_a = iter(ids[:among_a])
+        for a in next_a:
+            b = next(next_b) - _SECOND
             pairs.append(a << 32 | b)
+            end_a, end_b = size_a[a], size_b[b]
+            if end_a == end_b:
+                groups.append(f"{names[a]}|{names[b]}")
+                continue
+            group_a, group_b = names[a], names[b]
             while end_a != end_b:  # the token that ends first is followed by one that overlaps the other
                 if end_a < end_b:
-                    i += 1
-                    a = ids[i]
+                    a = next(next_a)
                     end_a += size_a[a]
-                    group_a += f",{a}"
+                    group_a += "," + names[a]
                 else:
-                    j += 1
-                    b = ids[j] - _SECOND
+                    b = next(next_b) - _SECOND
                     end_b += size_b[b]
-                    group_b += f",{b}"
+                    group_b += "," + names[b]
                 pairs.append(a << 32 | b)
             groups.append(f"{group_a}|{group_b}")
-            i, j = i + 1, j + 1
-        self[window] = found = ";".join(groups), array("q", pairs).tobytes()
+        self[window] = found = ";".join(groups), pack(f"{len(pairs)}q", *pairs)
         return found
 
 
@@ -94,9 +100,10 @@ class Aligner:
     def __init__(self, vocabulary: str, piece_model: bytes):
         to_byte = byte_characters()
         content = json.loads(vocabulary)
-        special = {t["content"] for t in content["added_tokens"]}
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
         ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
-        self._encode_a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+        # Special tokens are named but never allowed: without any, the library looks for an empty one at every byte.
+        self._encode_a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special).encode_to_numpy
         self._model_b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         bytes_a = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
@@ -141,8 +148,8 @@ class Aligner:
         ends_a, ends_b = self._sizes_a[a].cumsum(), self._sizes_b[b].cumsum()
         at = ends_b.searchsorted(ends_a[:-1])
         cut = (ends_b[at] == ends_a[:-1]) & self._spaced_a[a[1:]] & self._spaced_b[b[np.minimum(at + 1, len(b) - 1)]]
-        groups, links = zip(*map(self._windows.__getitem__, self._cut(a, b, np.flatnonzero(cut) + 1, at[cut] + 1)))
-        groups, links = ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+        found = [*map(self._windows.__getitem__, self._cut(a, b, np.flatnonzero(cut) + 1, at[cut] + 1))]
+        groups, links = ";".join(map(_GROUPS, found)), np.frombuffer(b"".join(map(_LINKS, found)), np.int64)
         pairs, times = np.unique(links, return_counts=True)
         return len(a), len(b), groups.count(";") + 1, len(links), groups, pairs, times
 
