@@ -157,3 +157,10 @@ def test_very_long_lines_are_compared_whole(spark):
 def test_lines_that_differ_in_a_fourth_of_their_words_stay(spark):
     text = "\n".join(f"total price is {i}" for i in range(1500))
     assert line_dedup.deduplicate_lines(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().text == text
+
+
+def test_long_lines_that_differ_in_their_longest_words_are_similar(spark):
+    line = " ".join(f"w{i}" + ("" if i % 5 else "x" * 20) for i in range(100))
+    rows = [(1, line), (2, line.replace("x", "y"))]
+    got = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: line, 2: ""}
