@@ -36,6 +36,15 @@ def test_token_counts_equal_the_tokenizers(odd_texts, vocabulary):
             assert own.total([own.state_map(text[i:i + size]) for i in range(0, len(text), size)]) == n, (text, size)
 
 
+def test_forgetting_states_and_stretches_keeps_counts(odd_texts, vocabulary, monkeypatch):
+    monkeypatch.setattr(token_counts, "MOST_STATES", 50)
+    monkeypatch.setattr(token_counts, "_REMEMBERED_STRETCHES", 5)
+    library, own = Tokenizer.from_str(vocabulary), token_counts.Transducer(vocabulary)
+    for text in odd_texts[:300]:
+        assert own.count(text) == len(library.encode(text, add_special_tokens=False).ids), text
+    assert len(own._stretches) <= 5
+
+
 def test_counts_of_documents_in_chunks(docs, no_docs, texts, vocabulary):
     library = Tokenizer.from_str(vocabulary)
     text_of = dict(enumerate(texts)) | {None: texts[4]}
