@@ -37,7 +37,8 @@ from pipewright.llm.token_counts import byte_characters, read_vocabulary_file
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 #: Pairs that hold at least this share of all links are looked up by broadcast; there are at most as many as its inverse.
 COMMON_SHARE = 1e-5
-_REMEMBERED = 800_000
+#: Windows a worker keeps, at some 400 bytes each.
+_REMEMBERED = 400_000
 _SECOND = 1 << 31
 _GROUPS, _LINKS = itemgetter(0), itemgetter(1)
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>").fullmatch

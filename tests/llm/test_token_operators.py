@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -101,6 +102,20 @@ def test_alignment_equals_comparing_all_token_ranges(spark, no_docs, docs, odd_t
     assert token_alignment.score_alignments(no_docs, vocabulary, token_alignment.read_piece_model()).count() == 0
 
 
+def test_remembered_windows_take_little_memory(vocabulary):
+    aligner = token_alignment.Aligner(vocabulary, token_alignment.read_piece_model())
+    rng = random.Random(4)
+    made_up = [" ".join("".join(rng.choices("abcdeilmnorstu", k=9)) for _ in range(20)) for _ in range(500)]
+    tracemalloc.start()
+    try:
+        for text in made_up:
+            aligner.align(text)
+        taken = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert taken / len(aligner._windows) * token_alignment._REMEMBERED < 200e6
+
+
 def test_source_distances_equal_direct_sums(spark, no_docs, monkeypatch):
     monkeypatch.setattr(source_audit, "BLOCK_TERMS", 7)
     rng = random.Random(1)
