@@ -16,7 +16,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -29,8 +28,8 @@ SMOOTHING = 5
 SCALE = 1_000_000_000
 #: Words in a block.  Indicator products stay below this number squared, for each pair of sources.
 BLOCK_TERMS = 1024
-_TERMS = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+").findall
-_CAPITALS = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+#: For each byte of UTF-8: letters and whatever is not ASCII stay, A-Z in lower case; the rest separates words.
+_LETTERS = bytes(b if b > 0x7F or chr(b).isalpha() else 0x20 for b in bytes(range(256)).lower())
 _TERM_COUNTS = "lang string, source string, term string, n bigint, docs bigint"
 
 
@@ -41,9 +40,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
             n: dict[tuple, Counter] = {}
             held: dict[tuple, Counter] = {}
             for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-                found = Counter(_TERMS(text.translate(_CAPITALS)))
+                found = text.encode().translate(_LETTERS).split()
                 n.setdefault((lang, source), Counter()).update(found)
-                held.setdefault((lang, source), Counter()).update(found.keys())
+                held.setdefault((lang, source), Counter()).update(set(found))
             for (lang, source), terms in n.items():
                 if terms:
                     yield pa.RecordBatch.from_arrays([
