@@ -147,6 +147,17 @@ def test_every_similar_line_is_found(spark):
     assert {r.doc_id for r in got if r.text} == set(root.values())
 
 
+def test_runs_that_only_unlike_lines_share_are_dropped(spark):
+    long = [f"word{i}" for i in range(40)]
+    passage = "extraordinarily longwinded"
+    texts = ["one two three " + passage, " ".join([*long, passage]), " ".join([passage, "again", *long[:20]]), " ".join([passage, "again", *long[:19]])]
+    rows = spark.createDataFrame([(i, 0, text) for i, text in enumerate(texts)], "doc_id bigint, mark bigint, text string")
+    lines = line_dedup.different_lines(line_dedup.line_places(rows))
+    first = {r.a: r.first.doc_id for r in lines.collect()}
+    assert {first[r.a] for r in line_dedup.shared_runs(lines.where("first.doc_id < 2")).collect()} == set()
+    assert {first[r.a] for r in line_dedup.shared_runs(lines.where("first.doc_id > 1")).collect()} == {2, 3}
+
+
 def test_very_long_lines_are_compared_whole(spark):
     words = [f"w{i}" for i in range(12_001)]
     rows = [(1, " ".join(words[:-2])), (2, " ".join(words))]
